@@ -12,13 +12,13 @@ from reportlens.plans.stages import Stages
 from reportlens.schema import CLASS_A
 
 
-def top_state_class_share(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_state_class_share(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """In the ten most-reported states: reports by class, the total and the class A percent.
 
     States are ranked on all clean rows with a state; the table counts the rows
     with a known class, so class C is part of the total.
     """
-    st = Stages(spark, base_dir)
+    st = stages or Stages(spark, base_dir)
     clean = st.clean()
     top_rows = fq.restrict_to_top(clean, "state", st.preset.top_crosstab)
     share = ct.crosstab_total_share(top_rows, "state")
@@ -26,65 +26,65 @@ def top_state_class_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return share.select(F.row_number().over(order).cast("int").alias("rank"), *share.columns)
 
 
-def top_state_class_percent(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_state_class_percent(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Class A and class B shares within each of the ten most-reported states (class C excluded)."""
-    st = Stages(spark, base_dir)
+    st = stages or Stages(spark, base_dir)
     clean = st.clean()
     top = fq.top_k(clean, "state", st.preset.top_crosstab, rank_name="state_rank")
     shares = ct.row_percent_ab(clean.join(F.broadcast(top.select("state")), "state", "left_semi"), "state")
     return top.join(shares, "state", "left").select("state_rank", "state", "pct_class_a", "pct_class_b")
 
 
-def state_class_share(spark: SparkSession, base_dir: str) -> DataFrame:
+def state_class_share(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """For every state: clean reports by class with the total and the class A percent."""
-    clean = Stages(spark, base_dir).clean()
+    clean = (stages or Stages(spark, base_dir)).clean()
     return ct.crosstab_total_share(clean.where(F.col("state").isNotNull()), "state")
 
 
-def season_class_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+def season_class_crosstab(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Season by class counts in season order: empty cells 0, seasons absent from the data null."""
-    st = Stages(spark, base_dir)
+    st = stages or Stages(spark, base_dir)
     base = st.clean().where(F.col("season").isNotNull() & F.col("report_class").isNotNull())
     labels = ct.domain_labels(st.label_orders(), "season")
     long = ct.crosstab_long(base, "report_class", "season", labels, absent_label="null", with_ordinal=True)
     return long.select("season", "ordinal", "report_class", "n")
 
 
-def top_state_season_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_state_season_crosstab(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """The ten most-reported states by the four seasons, null for seasons absent from the base."""
-    st = Stages(spark, base_dir)
+    st = stages or Stages(spark, base_dir)
     top_rows = fq.restrict_to_top(st.clean(), "state", st.preset.top_crosstab)
     base = top_rows.where(F.col("season").isNotNull())
     labels = ct.domain_labels(st.label_orders(), "season")
     return ct.crosstab_long(base, "state", "season", labels, absent_label="null")
 
 
-def state_season_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+def state_season_crosstab(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Clean report counts for every state by the four seasons, zero-filled."""
-    st = Stages(spark, base_dir)
+    st = stages or Stages(spark, base_dir)
     base = st.clean().where(F.col("state").isNotNull())
     labels = ct.domain_labels(st.label_orders(), "season")
     return ct.crosstab_long(base, "state", "season", labels, absent_label="zero")
 
 
-def yearly_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def yearly_class_counts(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Dated reports per year and class."""
-    return fq.group_counts(Stages(spark, base_dir).dated(), ["year", "report_class"])
+    return fq.group_counts((stages or Stages(spark, base_dir)).dated(), ["year", "report_class"])
 
 
-def state_year_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def state_year_counts(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Dated reports per state and year."""
-    return fq.group_counts(Stages(spark, base_dir).dated(), ["state", "year"])
+    return fq.group_counts((stages or Stages(spark, base_dir)).dated(), ["state", "year"])
 
 
-def class_by_decade(spark: SparkSession, base_dir: str) -> DataFrame:
+def class_by_decade(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Dated reports per decade and class."""
-    return fq.group_counts(Stages(spark, base_dir).dated(), ["decade", "report_class"])
+    return fq.group_counts((stages or Stages(spark, base_dir)).dated(), ["decade", "report_class"])
 
 
-def state_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def state_summary(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """One profile row per state: counts, year span, class A share and submission span."""
-    clean = Stages(spark, base_dir).clean().where(F.col("state").isNotNull())
+    clean = (stages or Stages(spark, base_dir)).clean().where(F.col("state").isNotNull())
     cls = F.col("report_class")
     agg = clean.groupBy("state").agg(
         F.count(F.lit(1)).alias("n_reports"),
@@ -109,9 +109,9 @@ def state_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def category_counts(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Frequencies of report type and class on raw rows; class, season, month and state on clean rows."""
-    st = Stages(spark, base_dir)
+    st = stages or Stages(spark, base_dir)
     parts = [("raw", st.raw(), c) for c in ("report_type", "report_class")] + [
         ("clean", st.clean(), c) for c in ("report_class", "season", "month", "state")
     ]
@@ -124,39 +124,39 @@ def category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def season_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def season_counts(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Clean report counts for the four seasons in calendar order; absent seasons null."""
-    st = Stages(spark, base_dir)
+    st = stages or Stages(spark, base_dir)
     domain = st.label_orders().where(F.col("domain") == F.lit("season"))
     return fq.counts_on_domain(st.clean(), "season", domain)
 
 
-def month_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def month_counts(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Clean report counts for the twelve months in calendar order; absent months null."""
-    st = Stages(spark, base_dir)
+    st = stages or Stages(spark, base_dir)
     domain = st.label_orders().where(F.col("domain") == F.lit("month"))
     return fq.counts_on_domain(st.clean(), "month", domain)
 
 
-def top_month(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_month(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """The month value with the most clean reports."""
-    return fq.top_value(Stages(spark, base_dir).clean(), "month")
+    return fq.top_value((stages or Stages(spark, base_dir)).clean(), "month")
 
 
-def top_states(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_states(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """The fifteen states with the most clean reports, ranked."""
-    st = Stages(spark, base_dir)
+    st = stages or Stages(spark, base_dir)
     return fq.top_k(st.clean(), "state", st.preset.top_listing)
 
 
-def yearly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def yearly_counts(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Reports per year over dated reports; only years that occur."""
-    return fq.group_counts(Stages(spark, base_dir).dated(), ["year"])
+    return fq.group_counts((stages or Stages(spark, base_dir)).dated(), ["year"])
 
 
-def year_month_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def year_month_counts(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Clean reports per year and calendar month (exact month labels only), with the month number."""
-    st = Stages(spark, base_dir)
+    st = stages or Stages(spark, base_dir)
     months = st.label_orders().where(F.col("domain") == F.lit("month")).select(
         F.col("label").alias("month"), F.col("ordinal").alias("month_num")
     )
@@ -164,31 +164,31 @@ def year_month_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.join(months, "month").select("year", "month", "month_num", "n")
 
 
-def decade_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def decade_counts(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Reports per decade over dated reports."""
-    return fq.group_counts(Stages(spark, base_dir).dated(), ["decade"])
+    return fq.group_counts((stages or Stages(spark, base_dir)).dated(), ["decade"])
 
 
-def label_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def label_counts(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Counts of the labels Summer, Fall (season) and October (month) in clean reports."""
-    st = Stages(spark, base_dir)
+    st = stages or Stages(spark, base_dir)
     return fq.label_counts(st.clean(), st.preset.named_labels)
 
 
-def class_share(spark: SparkSession, base_dir: str) -> DataFrame:
+def class_share(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Each report class as a percent of clean reports with a known class."""
-    return fq.share_of_known(Stages(spark, base_dir).clean(), "report_class", percent_1dp)
+    return fq.share_of_known((stages or Stages(spark, base_dir)).clean(), "report_class", percent_1dp)
 
 
-def top_state_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_state_reports(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Clean report rows from the ten most-reported states, all columns unchanged."""
-    st = Stages(spark, base_dir)
+    st = stages or Stages(spark, base_dir)
     return fq.restrict_to_top(st.clean(), "state", st.preset.top_crosstab).select(*st.clean().columns)
 
 
-def off_domain_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+def off_domain_labels(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Season and month values of clean rows outside the ordered label lists, with counts."""
-    st = Stages(spark, base_dir)
+    st = stages or Stages(spark, base_dir)
     clean = st.clean()
     out = None
     for column in ("season", "month"):

@@ -5,9 +5,9 @@ WITH top AS (
 ),
 share AS (
   SELECT c.state,
-         CAST(count_if(report_class = 'Class A') AS BIGINT) AS class_a,
-         CAST(count_if(report_class = 'Class B') AS BIGINT) AS class_b,
-         CAST(count_if(report_class = 'Class C') AS BIGINT) AS class_c,
+         CAST(count(*) FILTER (WHERE report_class = 'Class A') AS BIGINT) AS class_a,
+         CAST(count(*) FILTER (WHERE report_class = 'Class B') AS BIGINT) AS class_b,
+         CAST(count(*) FILTER (WHERE report_class = 'Class C') AS BIGINT) AS class_c,
          CAST(count(*) AS BIGINT) AS total
   FROM clean c JOIN top USING (state)
   WHERE report_class IS NOT NULL

@@ -15,10 +15,11 @@ class Stages:
     Each stage is a lazy DataFrame; nothing is computed until a job acts on it.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, preset: Preset = PRESET):
+    def __init__(self, spark: SparkSession, base_dir: str, preset: Preset = PRESET, typed: DataFrame | None = None):
         self.spark = spark
         self.tables = ReportTables(spark, base_dir)
         self.preset = preset
+        self._typed = typed
 
     def raw(self) -> DataFrame:
         return self.tables.reports()
@@ -27,6 +28,9 @@ class Stages:
         return cleaning.only_reports(self.raw())
 
     def typed(self) -> DataFrame:
+        """The typed stage, or the materialised table it was replaced with (see ``with_typed``)."""
+        if self._typed is not None:
+            return self._typed
         return cleaning.typed_projection(self.reports(), self.preset.min_valid_year, self.preset.max_valid_year)
 
     def clean(self) -> DataFrame:
@@ -35,6 +39,10 @@ class Stages:
     def dated(self) -> DataFrame:
         return cleaning.dated_reports(self.clean())
 
+    def with_typed(self, typed: DataFrame) -> "Stages":
+        """Stages whose typed stage (and so clean and dated) is ``typed``, e.g. a written table."""
+        return Stages(self.spark, self.tables.base_dir, self.preset, typed)
+
     def label_orders(self) -> DataFrame:
         return self.tables.label_orders()
 
