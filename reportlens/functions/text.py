@@ -12,6 +12,9 @@ WS_CLASS = r"[ \t\n\r\f\x0B]"
 # fraction (or a bare fraction), optional exponent.
 PLAIN_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The same, allowing surrounding white space; group 1 is the number itself.
+PADDED_NUMBER = rf"^{WS_CLASS}*([+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?){WS_CLASS}*$"
+
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing ASCII white space (``trim`` only removes spaces)."""
@@ -20,4 +23,9 @@ def strip_ws(c: Column) -> Column:
 
 def is_plain_number(c: Column) -> Column:
     """True when the trimmed text is a plain decimal number; null for null text."""
-    return strip_ws(c).rlike(PLAIN_NUMBER)
+    return c.rlike(PADDED_NUMBER)
+
+
+def plain_number_text(c: Column) -> Column:
+    """The trimmed text when it is a plain decimal number, else null."""
+    return F.nullif(F.regexp_extract(c, PADDED_NUMBER, 1), F.lit(""))

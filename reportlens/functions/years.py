@@ -13,17 +13,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reportlens.functions.text import is_plain_number, strip_ws
+from reportlens.functions.text import plain_number_text
 
 FOUR_DIGITS = r"[0-9]{4}"
 
 
 def candidate_year(text: Column) -> Column:
-    """The numeric value of a plain-number text, else its first four digits, else null (double)."""
-    trimmed = strip_ws(text)
-    numeric = trimmed.try_cast("double")
+    """The numeric value of a plain-number text, else its first four digits, else null (double).
+
+    Written as a ``coalesce`` so a plain number costs one regular expression
+    and only other text tries the four-digit fallback.
+    """
+    numeric = plain_number_text(text).try_cast("double")
     recovered = F.regexp_substr(text, F.lit(FOUR_DIGITS)).try_cast("double")
-    return F.when(is_plain_number(text), numeric).otherwise(recovered)
+    return F.coalesce(numeric, recovered)
 
 
 def repair_year(text: Column, lo: int = 1800, hi: int = 2025) -> Column:

@@ -27,9 +27,13 @@ def filter_not_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def filter_cutoff_keep_null(df: DataFrame, column: str, cutoff: int) -> DataFrame:
-    """Rows whose ``column`` is below ``cutoff``, keeping rows where it is unknown."""
-    c = F.col(column)
-    return df.where(c.isNull() | (c < F.lit(cutoff)))
+    """Rows whose ``column`` is below ``cutoff``, keeping rows where it is unknown.
+
+    Written so the column appears once: when the column is a derived
+    expression (the repaired year), the optimizer inlines it into the filter,
+    and a single reference keeps that to one evaluation per row.
+    """
+    return df.where(~F.coalesce(F.col(column) >= F.lit(cutoff), F.lit(False)))
 
 
 def filter_range(df: DataFrame, column: str, lo: int | None = None, hi: int | None = None) -> DataFrame:

@@ -39,6 +39,21 @@ def top_k(df: DataFrame, column: str, k: int, rank_name: str = "rank") -> DataFr
     return top.select(F.row_number().over(order).cast("int").alias(rank_name), column, "n")
 
 
+def top_k_from_counts(cells: DataFrame, column: str, k: int, rank_name: str = "rank", n: str = "n") -> DataFrame:
+    """Top-k values of ``column`` from a table of counts by ``column`` and other keys.
+
+    Totals per value are the sum of its cells, so a finer count table (for
+    instance state by class) yields the state ranking without another scan.
+    ``cells`` must not hold null values of ``column``.  Adding no filter of its
+    own keeps this branch's plan identical to other uses of ``cells``, so
+    Spark computes the shared count stage once.
+    """
+    totals = cells.groupBy(column).agg(F.sum(n).cast("bigint").alias("n"))
+    top = totals.orderBy(F.col("n").desc(), F.col(column).asc()).limit(k)
+    order = Window.orderBy(F.col("n").desc(), F.col(column).asc())
+    return top.select(F.row_number().over(order).cast("int").alias(rank_name), column, "n")
+
+
 def restrict_to_top(df: DataFrame, column: str, k: int) -> DataFrame:
     """Rows of ``df`` whose ``column`` is among its ``k`` most frequent values.
 

@@ -12,6 +12,16 @@ from reportlens.plans.stages import Stages
 from reportlens.schema import CLASS_A
 
 
+def _state_cells(clean: DataFrame, other: str) -> DataFrame:
+    """(state, other, n): clean rows counted by state and a second key (nulls kept as a key).
+
+    The top-k ranking and the table itself are both derived from these
+    counts, so the report table is scanned once and only partial counts are
+    shuffled; a hot state costs one row per task.
+    """
+    return clean.where(F.col("state").isNotNull()).groupBy("state", other).agg(F.count(F.lit(1)).alias("n"))
+
+
 def top_state_class_share(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """In the ten most-reported states: reports by class, the total and the class A percent.
 
@@ -19,9 +29,11 @@ def top_state_class_share(spark: SparkSession, base_dir: str, stages: Stages | N
     with a known class, so class C is part of the total.
     """
     st = stages or Stages(spark, base_dir)
-    clean = st.clean()
-    top_rows = fq.restrict_to_top(clean, "state", st.preset.top_crosstab)
-    share = ct.crosstab_total_share(top_rows, "state")
+    cells = _state_cells(st.clean(), "report_class")
+    top = fq.top_k_from_counts(cells, "state", st.preset.top_crosstab)
+    # An inner join with the (at most k rows) top table, applied after the
+    # per-state aggregate, so both branches share one scan and one count stage.
+    share = ct.crosstab_total_share(cells, "state", True).join(F.broadcast(top.select("state")), "state")
     order = Window.orderBy(F.col("total").desc(), F.col("state").asc())
     return share.select(F.row_number().over(order).cast("int").alias("rank"), *share.columns)
 
@@ -29,9 +41,9 @@ def top_state_class_share(spark: SparkSession, base_dir: str, stages: Stages | N
 def top_state_class_percent(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Class A and class B shares within each of the ten most-reported states (class C excluded)."""
     st = stages or Stages(spark, base_dir)
-    clean = st.clean()
-    top = fq.top_k(clean, "state", st.preset.top_crosstab, rank_name="state_rank")
-    shares = ct.row_percent_ab(clean.join(F.broadcast(top.select("state")), "state", "left_semi"), "state")
+    cells = _state_cells(st.clean(), "report_class")
+    top = fq.top_k_from_counts(cells, "state", st.preset.top_crosstab, rank_name="state_rank")
+    shares = ct.row_percent_ab(cells, "state", "n")
     return top.join(shares, "state", "left").select("state_rank", "state", "pct_class_a", "pct_class_b")
 
 
@@ -53,10 +65,12 @@ def season_class_crosstab(spark: SparkSession, base_dir: str, stages: Stages | N
 def top_state_season_crosstab(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """The ten most-reported states by the four seasons, null for seasons absent from the base."""
     st = stages or Stages(spark, base_dir)
-    top_rows = fq.restrict_to_top(st.clean(), "state", st.preset.top_crosstab)
-    base = top_rows.where(F.col("season").isNotNull())
+    cells = _state_cells(st.clean(), "season")
+    top = fq.top_k_from_counts(cells, "state", st.preset.top_crosstab)
     labels = ct.domain_labels(st.label_orders(), "season")
-    return ct.crosstab_long(base, "state", "season", labels, absent_label="null")
+    wide = ct.crosstab_wide(cells, "state", "season", labels, weight="n", require_value=True)
+    top_wide = wide.join(F.broadcast(top.select("state")), "state")
+    return ct.wide_to_long(top_wide, "state", "season", labels, absent_label="null")
 
 
 def state_season_crosstab(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
