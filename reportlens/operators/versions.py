@@ -38,14 +38,20 @@ def repeated_keys(df: DataFrame, key: str = "report_id", order: str = "ingested_
 def merge_batch(current: DataFrame | None, batch: DataFrame, key: str = "report_id", order: str = "ingested_at") -> DataFrame:
     """The latest version of every key after ``batch`` arrives on top of ``current``.
 
-    Later ``order`` replaces earlier; an older version arriving late never
-    replaces a newer one; merging the same batch twice changes nothing.
-    Keys the batch does not touch pass through without being re-ranked.
+    An upsert as one full outer join on the key: the batch is first reduced to
+    its latest version per key, then each key keeps the side with the later
+    ``order`` (the current row on ties, which are identical versions).  An
+    older version arriving late never replaces a newer one, and merging the
+    same batch twice changes nothing.  ``current`` must hold one row per key.
     """
     incoming = latest_versions(batch, key, order)
     if current is None:
         return incoming
-    keys = incoming.select(key).distinct()
-    untouched = current.join(keys, key, "left_anti")
-    touched = current.join(keys, key, "left_semi")
-    return untouched.unionByName(latest_versions(touched.unionByName(incoming), key, order))
+    cur, new = current.alias("cur"), incoming.alias("new")
+    take_new = F.col(f"cur.{order}").isNull() | (F.col(f"new.{order}") > F.col(f"cur.{order}"))
+    cols = [
+        F.when(take_new, F.col(f"new.`{c}`")).otherwise(F.col(f"cur.`{c}`")).alias(c) if c != key
+        else F.coalesce(F.col(f"cur.`{c}`"), F.col(f"new.`{c}`")).alias(c)
+        for c in current.columns
+    ]
+    return cur.join(new, F.col(f"cur.{key}") == F.col(f"new.{key}"), "full_outer").select(*cols)

@@ -105,6 +105,12 @@ def upsert_clean_reports(
             continue
         previous = snaps.latest(before=i)
         snaps.commit(i, vs.merge_batch(previous, raw.where(_in_window(lo, hi))))
+    last = snaps.committed()
     current = snaps.final()
     clean = cl.filter_cutoff_keep_null(cl.type_reports(current), "year", st.preset.year_cutoff)
-    return write_table(clean, f"{root}/clean", mode="overwrite")
+    if last is None:
+        return clean
+    published = Snapshots(spark, f"{root}/clean", clean.schema)
+    if published.committed() == last:
+        return published.read(last)
+    return published.commit(last, clean)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reportlens.functions import percent_1dp
+from reportlens.functions import percent_1dp, repair_year
 from reportlens.operators import contingency as ct
 from reportlens.operators import frequencies as fq
 from reportlens.plans.stages import Stages
-from reportlens.schema import CLASS_A
+from reportlens.schema import CLASS_A, REPORT_TYPE
 
 
 def _state_cells(clean: DataFrame, other: str) -> DataFrame:
@@ -124,8 +124,35 @@ def state_summary(spark: SparkSession, base_dir: str, stages: Stages | None = No
 
 
 def category_counts(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
-    """Frequencies of report type and class on raw rows; class, season, month and state on clean rows."""
+    """Frequencies of report type and class on raw rows; class, season, month and state on clean rows.
+
+    One scan of the raw table: every row yields a (stage, column, value) pair
+    per counted column, clean-stage pairs only for clean rows, and one
+    partial aggregate counts them all.
+    """
     st = stages or Stages(spark, base_dir)
+    if st.materialised:
+        return _category_counts_by_stage(st)
+    p = st.preset
+    year = repair_year(F.col("year"), p.min_valid_year, p.max_valid_year)
+    is_clean = (F.col("report_type") == F.lit(REPORT_TYPE)) & ~F.coalesce(year >= F.lit(p.year_cutoff), F.lit(False))
+
+    def pair(stage: str, column: str, value) -> Column:
+        return F.struct(F.lit(stage).alias("stage"), F.lit(column).alias("column_name"), value.alias("value"))
+
+    pairs = [pair("raw", c, F.col(c)) for c in ("report_type", "report_class")]
+    pairs += [pair("clean", c, F.when(is_clean, F.col(c))) for c in ("report_class", "season", "month", "state")]
+    return (
+        st.raw()
+        .select(F.inline(F.array(*pairs)))
+        .where(F.col("value").isNotNull())
+        .groupBy("stage", "column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def _category_counts_by_stage(st: Stages) -> DataFrame:
+    """``category_counts`` when the typed stage is already a written table: count each stage separately."""
     parts = [("raw", st.raw(), c) for c in ("report_type", "report_class")] + [
         ("clean", st.clean(), c) for c in ("report_class", "season", "month", "state")
     ]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportlens.functions import candidate_year, is_plain_number, parse_submitted_date, repair_year
+from reportlens.functions import candidate_year, is_plain_number, parse_submitted_date, repair_year, strip_ws
 from reportlens.operators import profiling as pf
 from reportlens.plans.stages import Stages
 from reportlens.schema import MEDIA_TYPE, RAW_COLUMNS, REPORT_TYPE, SPARSE_COLUMNS, TYPED_COLUMNS
@@ -240,3 +240,43 @@ def audit_report(spark: SparkSession, base_dir: str, stages: Stages | None = Non
     ]
     return pf.metrics_rows(wide, names)
 
+
+
+def label_variants(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
+    """Spellings of state, season and month in clean reports that differ only by case or white space.
+
+    Crosstabs compare labels exactly, so ``Ohio`` and ``Ohio `` are counted
+    apart; this lists every spelling of a label that has more than one, with
+    its row count, so the loss can be judged.  One scan: each row yields its
+    (column, value) pairs, counted in one partial aggregate; the variant test
+    is a window over the small spelling counts per normalised label.
+    """
+    from pyspark.sql import Window
+
+    clean = (stages or Stages(spark, base_dir)).clean()
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in ("state", "season", "month")])
+    counts = (
+        clean.select(F.inline(pairs))
+        .where(F.col("value").isNotNull())
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+    norm = F.lower(strip_ws(F.col("value")))
+    spelled = counts.select("column_name", norm.alias("normalised"), "value", "n_rows")
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("column_name", "normalised"))
+    return spelled.withColumn("_k", spellings).where(F.col("_k") > 1).drop("_k")
+
+
+def late_arrivals(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
+    """Per year of arrival: typed report rows, those with a parsed submission date, and those arriving 365 days or more after it.
+
+    Sizes the late data an incremental load must accept without a watermark.
+    """
+    typed = (stages or Stages(spark, base_dir)).typed()
+    delay = F.datediff(F.to_date("ingested_at"), F.to_date("submitted_ts"))
+    return typed.groupBy(F.year("ingested_at").alias("ingest_year")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("submitted_ts").alias("n_dated"),
+        F.count_if(delay >= F.lit(365)).alias("n_late"),
+        F.max(delay).alias("max_delay_days"),
+    )

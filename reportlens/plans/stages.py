@@ -21,6 +21,11 @@ class Stages:
         self.preset = preset
         self._typed = typed
 
+    @property
+    def materialised(self) -> bool:
+        """Whether the typed stage is a written table rather than a projection of the raw table."""
+        return self._typed is not None
+
     def raw(self) -> DataFrame:
         return self.tables.reports()
 
