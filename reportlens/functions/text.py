@@ -27,5 +27,5 @@ def is_plain_number(c: Column) -> Column:
 
 
 def plain_number_text(c: Column) -> Column:
-    """The trimmed text when it is a plain decimal number, else null."""
-    return F.nullif(F.regexp_extract(c, PADDED_NUMBER, 1), F.lit(""))
+    """The trimmed text when it is a plain decimal number, else the empty string."""
+    return F.regexp_extract(c, PADDED_NUMBER, 1)

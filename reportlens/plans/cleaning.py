@@ -100,13 +100,15 @@ def upsert_clean_reports(
     root = output or run_dir(spark, "upsert_clean_reports")
     snaps = Snapshots(spark, f"{root}/current", raw.schema)
     done = snaps.committed()
+    current = None if done is None else snaps.read(done)
+    last = done
     for i, (lo, hi) in enumerate(ingest_batches(raw, n_batches)):
         if done is not None and i <= done:
             continue
-        previous = snaps.latest(before=i)
-        snaps.commit(i, vs.merge_batch(previous, raw.where(_in_window(lo, hi))))
-    last = snaps.committed()
-    current = snaps.final()
+        current = snaps.commit(i, vs.merge_batch(current, raw.where(_in_window(lo, hi))))
+        last = i
+    if current is None:
+        current = spark.createDataFrame([], raw.schema)
     clean = cl.filter_cutoff_keep_null(cl.type_reports(current), "year", st.preset.year_cutoff)
     if last is None:
         return clean
