@@ -134,27 +134,28 @@ def class_counts(df: DataFrame, row: str) -> DataFrame:
     )
 
 
-def class_counts_from_cells(cells: DataFrame, row: str, n: str = "n") -> DataFrame:
+def class_counts_from_cells(cells: DataFrame, row: str, n: str = "n", keep_empty: bool = False) -> DataFrame:
     """``class_counts`` from a table of (row, report_class, n) counts.
 
     Null classes are excluded inside the sums and rows without any known class
     are dropped after the aggregate, so the count table is read unfiltered.
+    With ``keep_empty`` those rows stay (with zero counts) and ``n_rows``
+    counts all rows, known class or not.
     """
     cls = F.col("report_class")
 
     def total(cond):
         return F.coalesce(F.sum(F.when(cond, F.col(n))), F.lit(0)).cast("bigint")
 
-    return (
-        cells.groupBy(row)
-        .agg(
-            total(cls == F.lit(CLASS_A)).alias("class_a"),
-            total(cls == F.lit(CLASS_B)).alias("class_b"),
-            total(cls == F.lit(CLASS_C)).alias("class_c"),
-            total(cls.isNotNull()).alias("total"),
-        )
-        .where(F.col("total") > 0)
-    )
+    aggs = [
+        total(cls == F.lit(CLASS_A)).alias("class_a"),
+        total(cls == F.lit(CLASS_B)).alias("class_b"),
+        total(cls == F.lit(CLASS_C)).alias("class_c"),
+        total(cls.isNotNull()).alias("total"),
+    ]
+    if keep_empty:
+        return cells.groupBy(row).agg(*aggs, F.sum(n).cast("bigint").alias("n_rows"))
+    return cells.groupBy(row).agg(*aggs).where(F.col("total") > 0)
 
 
 def crosstab_total_share(df: DataFrame, row: str = "state", from_cells: bool = False) -> DataFrame:

@@ -55,3 +55,71 @@ def merge_batch(current: DataFrame | None, batch: DataFrame, key: str = "report_
         for c in current.columns
     ]
     return cur.join(new, F.col(f"cur.{key}") == F.col(f"new.{key}"), "full_outer").select(*cols)
+
+
+def range_split(versions: DataFrame, partitions: int, key: str = "report_id", order: str = "ingested_at") -> DataFrame:
+    """``versions`` range-partitioned on (key, order) into ``partitions`` parts, each row tagged ``_part``.
+
+    Range boundaries come from a sample of (key, order) pairs, so parts hold
+    similar row counts however skewed the keys are: a report with a third of
+    all versions spans many parts instead of filling one.  Part numbers follow
+    the sort order, so part ``i`` holds only pairs below those of part ``i + 1``.
+    The result must be written before use, so that every reader sees the same
+    split.
+    """
+    return versions.repartitionByRange(partitions, key, order).withColumn("_part", F.spark_partition_id())
+
+
+def consecutive_changes(
+    ranged: DataFrame, fields: list[str], key: str = "report_id", order: str = "ingested_at"
+) -> DataFrame:
+    """Each version of a key next to the version before it, with a changed flag per field.
+
+    ``ranged`` holds one row per (key, order), tagged by ``range_split`` and
+    written.  Within a part, a window ordered by (key, order) finds the
+    previous row; the first version of a key in a part takes its predecessor
+    from the last row of the previous non-empty part, looked up in a table of
+    one row per part.  Window groups are parts, never keys, so no task holds
+    more than one part.  ``version`` numbers the versions of a key from 1;
+    rows for first versions are not output.  Fields are compared null-safely.
+    """
+    part = Window.partitionBy("_part").orderBy(key, order)
+    within_key = Window.partitionBy("_part", key).orderBy(order)
+    row = F.struct(key, order, *fields)
+    seq = ranged.select(
+        "*", F.lag(row).over(part).alias("_prev"), F.row_number().over(within_key).alias("_rn")
+    )
+    # One row per non-empty part: its last version and how many versions of
+    # that key the part holds (two partial aggregates over the written table,
+    # no shuffle of its rows); then, per part, the same for the part before it
+    # together with the running count of that key's versions up to there.
+    last = ranged.groupBy("_part").agg(F.max(F.struct(key, order, *fields)).alias("_last"))
+    last_key = last.select("_part", F.col(f"_last.{key}").alias(key))
+    n_last = ranged.join(F.broadcast(last_key), ["_part", key]).groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    running = F.sum("_n").over(
+        Window.partitionBy(F.col(f"_last.{key}")).orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    ordered = Window.orderBy("_part")
+    bounds = last.join(n_last, "_part").withColumn("_upto", running).select(
+        "_part", F.lag("_last").over(ordered).alias("_before"), F.lag("_upto").over(ordered).alias("_before_n")
+    )
+    # ``bounds`` holds one row per part; the rows are already partitioned by
+    # part for the window, so the join moves only ``bounds`` (broadcast by
+    # adaptive execution when its measured size is small).
+    joined = seq.join(bounds, "_part")
+    continues = F.coalesce(F.col(f"_before.{key}") == F.col(key), F.lit(False))
+    in_part = F.col("_rn") > 1
+
+    def previous(c: str):
+        return F.when(in_part, F.col(f"_prev.{c}")).when(continues, F.col(f"_before.{c}"))
+
+    flags = [(~previous(c).eqNullSafe(F.col(c))).alias(f"{c}_changed") for c in fields]
+    out = joined.where(in_part | continues).select(
+        key,
+        (F.col("_rn") + F.when(continues, F.col("_before_n")).otherwise(F.lit(0))).cast("bigint").alias("version"),
+        previous(order).alias(f"previous_{order}"),
+        order,
+        *flags,
+    )
+    n_changed = sum((F.col(f"{c}_changed").cast("int") for c in fields), F.lit(0))
+    return out.withColumn("n_fields_changed", n_changed)

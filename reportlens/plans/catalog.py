@@ -20,6 +20,7 @@ JOBS: dict[str, Job] = {
     "duplicate_reports": cleaning.duplicate_reports,
     "quarantine_reports": cleaning.quarantine_reports,
     "upsert_clean_reports": cleaning.upsert_clean_reports,
+    "report_revisions": cleaning.report_revisions,
     # profiling and audits
     "stage_shapes": profiles.stage_shapes,
     "schema_profile": profiles.schema_profile,
@@ -58,6 +59,8 @@ JOBS: dict[str, Job] = {
     "top_state_class_percent": crosstabs.top_state_class_percent,
     "state_season_crosstab": crosstabs.state_season_crosstab,
     "state_class_share": crosstabs.state_class_share,
+    "state_month_crosstab": crosstabs.state_month_crosstab,
+    "normalised_state_class_share": crosstabs.normalised_state_class_share,
     "yearly_class_counts": crosstabs.yearly_class_counts,
     "state_year_counts": crosstabs.state_year_counts,
     "class_by_decade": crosstabs.class_by_decade,

@@ -116,3 +116,31 @@ def upsert_clean_reports(
     if published.committed() == last:
         return published.read(last)
     return published.commit(last, clean)
+
+
+# Fields whose revisions ``report_revisions`` tracks: the typed fields the
+# analyses read, and the witness narrative.
+TRACKED_FIELDS = ("report_type", "report_class", "year", "season", "month", "state", "observed")
+
+
+def report_revisions(
+    spark: SparkSession, base_dir: str, output: str | None = None, partitions: int | None = None
+) -> DataFrame:
+    """For every report delivered in several versions: which tracked fields each version changed.
+
+    One row per version after a report's first, with the arrival of the
+    version before it and a flag per tracked field (as delivered, compared
+    null-safely), to audit revisions before the current-version table
+    replaces them.  Exact repeats are one version.  Narratives are compared
+    by their SHA-256 digest, so only 32 bytes per version are shuffled.  The
+    distinct versions are range-split on (report, arrival) and written below
+    ``output`` (or the shared folder), so a report with millions of versions
+    is paired across many tasks; see ``versions.consecutive_changes``.
+    """
+    raw = Stages(spark, base_dir).raw()
+    cols = [F.unhex(F.sha2(F.col(c), 256)).alias(c) if c == "observed" else F.col(c) for c in TRACKED_FIELDS]
+    versions = raw.select("report_id", "ingested_at", *cols).dropDuplicates(["report_id", "ingested_at"])
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    root = output or run_dir(spark, "report_revisions")
+    ranged = write_table(vs.range_split(versions, n), f"{root}/versions")
+    return vs.consecutive_changes(ranged, list(TRACKED_FIELDS))

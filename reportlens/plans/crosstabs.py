@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reportlens.functions import percent_1dp, repair_year
+from reportlens.functions import percent_1dp, repair_year, strip_ws
 from reportlens.operators import contingency as ct
 from reportlens.operators import frequencies as fq
 from reportlens.plans.stages import Stages
@@ -81,6 +81,59 @@ def state_season_crosstab(spark: SparkSession, base_dir: str, stages: Stages | N
     return ct.crosstab_long(base, "state", "season", labels, absent_label="zero")
 
 
+def state_month_crosstab(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
+    """Clean report counts for every state by the twelve calendar months, zero-filled, with the month number.
+
+    Only the exact month labels count; other spellings are listed by
+    ``off_domain_labels``.  One aggregate per state with a count per month.
+    """
+    st = stages or Stages(spark, base_dir)
+    base = st.clean().where(F.col("state").isNotNull())
+    labels = ct.domain_labels(st.label_orders(), "month")
+    long = ct.crosstab_long(base, "state", "month", labels, absent_label="zero", with_ordinal=True)
+    return long.select("state", "month", F.col("ordinal").alias("month_num"), "n")
+
+
+def normalised_state_class_share(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
+    """Every state's class counts and class A percent after folding spellings that differ by case or white space.
+
+    Spellings fold on their lower-cased, stripped text; the folded row is
+    named by its most frequent spelling (the smallest on ties), with the
+    number of spellings folded into it and, next to the folded figures, the
+    total and class A percent the exact-label table gives that spelling.
+    One scan and one partial aggregate give class counts per spelling; the
+    folding is a window over that small table (one group per state, holding
+    its few spellings), so skewed states cost nothing extra.
+    """
+    st = stages or Stages(spark, base_dir)
+    spelled = (
+        ct.class_counts_from_cells(_state_cells(st.clean(), "report_class"), "state", keep_empty=True)
+        .withColumn("folded", F.lower(strip_ws(F.col("state"))))
+    )
+    fold = Window.partitionBy("folded")
+    first = fold.orderBy(F.col("n_rows").desc(), F.col("state"))
+    sums = {c: F.sum(c).over(fold).alias(c) for c in ("class_a", "class_b", "class_c", "total")}
+    named = spelled.select(
+        "state",
+        F.count(F.lit(1)).over(fold).alias("n_spellings"),
+        *sums.values(),
+        F.col("total").alias("exact_total"),
+        percent_1dp(F.col("class_a"), F.col("total")).alias("exact_pct_class_a"),
+        F.row_number().over(first).alias("_rank"),
+    ).where((F.col("_rank") == 1) & (F.col("total") > 0))
+    return named.select(
+        "state",
+        "n_spellings",
+        "class_a",
+        "class_b",
+        "class_c",
+        "total",
+        percent_1dp(F.col("class_a"), F.col("total")).alias("pct_class_a"),
+        "exact_total",
+        "exact_pct_class_a",
+    )
+
+
 def yearly_class_counts(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Dated reports per year and class."""
     return fq.group_counts((stages or Stages(spark, base_dir)).dated(), ["year", "report_class"])

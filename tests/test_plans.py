@@ -13,6 +13,7 @@ SIDE_EFFECTS = {
     "dated_reports",
     "current_reports",
     "quarantine_reports",
+    "report_revisions",
     "upsert_clean_reports",
     "full_report",
     "stream_clean_reports",

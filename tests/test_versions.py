@@ -54,3 +54,64 @@ def test_upsert_removes_reports_whose_newest_version_fails(spark, scratch):
     # A second run over the same folder resumes from the committed batches and changes nothing.
     again = upsert_clean_reports(spark, base, output=out, n_batches=3)
     assert sorted(map(tuple, again.collect())) == result
+
+
+def revision_rows():
+    """Made-up versions: one hot report with many revisions, copies, nulls and single-version reports."""
+    rows = []
+    start = dt.datetime(2001, 1, 1)
+    for i in range(300):
+        year = None if i % 7 == 3 else str(1990 + i % 4)
+        state = "Ohio" if i % 50 else "Ohio "
+        rows.append((1, start + dt.timedelta(minutes=i), "Report", "Class A", year, "Fall", None, state, f"text {i // 3}"))
+    rows.append(rows[10])  # an exact repeat of a version
+    rows += [
+        (2, start, "Report", "Class B", "1980", None, "May", "Utah", None),
+        (2, start + dt.timedelta(days=1), "Media Article", None, None, None, None, None, None),
+        (2, start + dt.timedelta(days=2), "Report", "Class B", "1980", None, "May", "Utah", None),
+        (3, start, "Report", "Class C", "2001", "Winter", "March", "Iowa", "same"),
+        (4, start, "Report", "Class A", "1977", "Spring", "April", "Iowa", "a"),
+        (4, start, "Report", "Class A", "1977", "Spring", "April", "Iowa", "a"),
+    ]
+    return rows
+
+
+def brute_force_revisions(rows):
+    """Consecutive distinct versions per report, paired in plain Python."""
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[0], {})[r[1]] = r
+    out = []
+    for key, versions in by_key.items():
+        seq = [versions[t] for t in sorted(versions)]
+        for n, (before, now) in enumerate(zip(seq, seq[1:]), start=2):
+            flags = tuple(a != b for a, b in zip(before[2:], now[2:]))
+            out.append((key, n, before[1], now[1], *flags, sum(flags)))
+    return sorted(out)
+
+
+def test_consecutive_changes_match_brute_force_on_any_split(spark, scratch):
+    import os
+
+    fields = ["report_type", "report_class", "year", "season", "month", "state", "observed"]
+    schema = "report_id bigint, ingested_at timestamp_ntz, " + ", ".join(f"{c} string" for c in fields)
+    rows = revision_rows()
+    df = spark.createDataFrame(rows, schema).dropDuplicates(["report_id", "ingested_at"])
+    expected = brute_force_revisions(rows)
+    for parts in (1, 3, 17, 64):
+        path = os.path.join(scratch, f"split-{parts}")
+        vs.range_split(df, parts).write.parquet(path)
+        got = sorted(tuple(r) for r in vs.consecutive_changes(spark.read.parquet(path), fields).collect())
+        assert got == expected, parts
+
+
+def test_hot_report_spans_parts(spark, scratch):
+    import os
+
+    fields = ["report_type", "report_class", "year", "season", "month", "state", "observed"]
+    schema = "report_id bigint, ingested_at timestamp_ntz, " + ", ".join(f"{c} string" for c in fields)
+    df = spark.createDataFrame(revision_rows(), schema).dropDuplicates(["report_id", "ingested_at"])
+    path = os.path.join(scratch, "split")
+    vs.range_split(df, 16).write.parquet(path)
+    parts = spark.read.parquet(path).where("report_id = 1").select("_part").distinct().count()
+    assert parts > 4
