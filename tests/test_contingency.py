@@ -56,3 +56,58 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = sorted(ct.crosstab_total_share(df.repartition(1)).collect())
     many = sorted(ct.crosstab_total_share(df.repartition(13, "report_class")).collect())
     assert one == many
+
+
+def write_load(spark, folder, reports):
+    """A small load folder: report rows given as (state, class, month), plus the month and season orders."""
+    import datetime as dt
+
+    from reportlens.schema import MONTH_NAMES, RAW_FIELDS, RAW_SCHEMA
+    from reportlens.sources.tables import LABEL_ORDERS_SCHEMA, STATE_COHORTS_SCHEMA
+
+    rows = []
+    for i, (state, cls, month) in enumerate(reports):
+        values = {
+            "report_id": i,
+            "ingested_at": dt.datetime(2001, 1, 1) + dt.timedelta(hours=i),
+            "report_type": "Report",
+            "report_class": cls,
+            "year": "1999",
+            "month": month,
+            "state": state,
+        }
+        rows.append(tuple(values.get(name) for name, _ in RAW_FIELDS))
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(f"{folder}/sighting_reports.parquet")
+    seasons = [("season", s, i) for i, s in enumerate(["Spring", "Summer", "Fall", "Winter"], start=1)]
+    months = [("month", m, i) for i, m in enumerate(MONTH_NAMES, start=1)]
+    spark.createDataFrame(seasons + months, LABEL_ORDERS_SCHEMA).write.parquet(f"{folder}/label_orders.parquet")
+    spark.createDataFrame([("high_bear", "Ohio")], STATE_COHORTS_SCHEMA).write.parquet(f"{folder}/state_cohorts.parquet")
+
+
+def test_folded_state_share_names_and_ties(spark, scratch):
+    from reportlens.plans.crosstabs import normalised_state_class_share
+
+    reports = (
+        [("Ohio", "Class A", None)] * 2
+        + [("ohio ", "Class B", None)] * 2  # ties with "Ohio" on rows: the smaller spelling names the row
+        + [("\tOHIO", None, None)]  # a spelling whose rows have no class still counts as a spelling
+        + [("Utah", "Class C", None), ("UTAH", None, None), ("UTAH", None, None)]  # the name has no known class
+        + [("Iowa", None, None)]  # no known class at all: no row
+    )
+    write_load(spark, scratch, reports)
+    got = {r.state: tuple(r)[1:] for r in normalised_state_class_share(spark, scratch).collect()}
+    assert got == {
+        "Ohio": (3, 2, 2, 0, 4, 50.0, 2, 100.0),
+        "UTAH": (2, 0, 0, 1, 1, 0.0, 0, None),
+    }
+
+
+def test_state_month_crosstab_zero_fills_exact_months(spark, scratch):
+    from reportlens.plans.crosstabs import state_month_crosstab
+
+    reports = [("Ohio", "Class A", "May"), ("Ohio", "Class B", "may"), ("Utah", None, "December"), ("Utah", None, None)]
+    write_load(spark, scratch, reports)
+    got = {(r.state, r.month): (r.month_num, r.n) for r in state_month_crosstab(spark, scratch).collect()}
+    assert len(got) == 24
+    assert got[("Ohio", "May")] == (5, 1) and got[("Utah", "December")] == (12, 1)
+    assert sum(n for _, n in got.values()) == 2
