@@ -21,6 +21,7 @@ JOBS: dict[str, Job] = {
     "quarantine_reports": cleaning.quarantine_reports,
     "upsert_clean_reports": cleaning.upsert_clean_reports,
     "report_revisions": cleaning.report_revisions,
+    "revision_field_counts": cleaning.revision_field_counts,
     # profiling and audits
     "stage_shapes": profiles.stage_shapes,
     "schema_profile": profiles.schema_profile,

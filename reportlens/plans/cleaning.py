@@ -144,3 +144,33 @@ def report_revisions(
     root = output or run_dir(spark, "report_revisions")
     ranged = write_table(vs.range_split(versions, n), f"{root}/versions")
     return vs.consecutive_changes(ranged, list(TRACKED_FIELDS))
+
+
+def revision_field_counts(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Per tracked field: how many report versions changed it and how many reports it changed in.
+
+    Built on ``report_revisions``; every tracked field has a row, zero when it
+    never changed.  Reports are counted in two aggregation levels (per field
+    and report, then per field), each with a map-side partial step, so a
+    report revised millions of times costs one row per task.
+    """
+    revisions = report_revisions(spark, base_dir, output)
+    flags = F.array(
+        *[F.struct(F.lit(c).alias("field"), F.col(f"{c}_changed").alias("changed")) for c in TRACKED_FIELDS]
+    )
+    per_report = (
+        revisions.select("report_id", F.inline(flags))
+        .where(F.col("changed"))
+        .groupBy("field", "report_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_field = per_report.groupBy("field").agg(
+        F.sum("n").cast("bigint").alias("n_versions_changed"), F.count(F.lit(1)).alias("n_reports")
+    )
+    fields = spark.createDataFrame([(i, c) for i, c in enumerate(TRACKED_FIELDS, start=1)], "position int, field string")
+    return fields.join(per_field, "field", "left").select(
+        "position",
+        "field",
+        F.coalesce(F.col("n_versions_changed"), F.lit(0)).alias("n_versions_changed"),
+        F.coalesce(F.col("n_reports"), F.lit(0)).alias("n_reports"),
+    )

@@ -14,6 +14,7 @@ SIDE_EFFECTS = {
     "current_reports",
     "quarantine_reports",
     "report_revisions",
+    "revision_field_counts",
     "upsert_clean_reports",
     "full_report",
     "stream_clean_reports",
