@@ -115,3 +115,27 @@ def test_hot_report_spans_parts(spark, scratch):
     vs.range_split(df, 16).write.parquet(path)
     parts = spark.read.parquet(path).where("report_id = 1").select("_part").distinct().count()
     assert parts > 4
+
+
+def test_broadcast_and_join_merges_agree(spark):
+    rows = [version(i, 1 + i % 5, year=str(1950 + i)) for i in range(40)]
+    later = [version(i, 3, year="2001") for i in range(0, 60, 3)] + [version(7, 3), version(7, 3)]
+    current = vs.merge_batch(None, spark.createDataFrame(rows, RAW_SCHEMA))
+    batch = spark.createDataFrame(later, RAW_SCHEMA)
+    by_join = sorted(map(tuple, vs.merge_batch(current, batch, max_broadcast_keys=0).collect()))
+    by_broadcast = sorted(map(tuple, vs.merge_batch(current, batch, max_broadcast_keys=1000).collect()))
+    assert by_join == by_broadcast
+    assert len(by_join) == len({r[0] for r in by_join}) == 46
+    # A budget smaller than the batch's key count takes the join path and gives the same table.
+    assert sorted(map(tuple, vs.merge_batch(current, batch, max_broadcast_keys=5).collect())) == by_join
+
+
+def test_broadcast_key_limit_reads_the_threshold(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert vs.broadcast_key_limit(spark) == 0
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1MB")
+        assert vs.broadcast_key_limit(spark) == (1 << 20) // vs.BROADCAST_PAIR_BYTES
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
