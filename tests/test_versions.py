@@ -139,3 +139,18 @@ def test_broadcast_key_limit_reads_the_threshold(spark):
         assert vs.broadcast_key_limit(spark) == (1 << 20) // vs.BROADCAST_PAIR_BYTES
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_consecutive_changes_of_an_empty_table(spark, scratch):
+    import os
+
+    fields = ["report_type", "observed"]
+    df = spark.createDataFrame([], "report_id bigint, ingested_at timestamp_ntz, report_type string, observed string")
+    path = os.path.join(scratch, "empty")
+    ranged = vs.range_split(df, 8)
+    ranged.write.parquet(path)
+    out = vs.consecutive_changes(spark.read.schema(ranged.schema).parquet(path), fields)
+    assert out.collect() == []
+    assert out.columns == [
+        "report_id", "version", "previous_ingested_at", "ingested_at", "report_type_changed", "observed_changed", "n_fields_changed"
+    ]
