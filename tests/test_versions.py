@@ -154,3 +154,24 @@ def test_consecutive_changes_of_an_empty_table(spark, scratch):
     assert out.columns == [
         "report_id", "version", "previous_ingested_at", "ingested_at", "report_type_changed", "observed_changed", "n_fields_changed"
     ]
+
+
+def test_upsert_by_full_join_matches_reference_sql(spark, sf_small, scratch):
+    import os
+
+    from compare import diff, duckdb_rows
+
+    from reportlens.plans.reference_sql import reference_sql
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # No broadcast budget: every batch merges through the full outer join.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        df = upsert_clean_reports(spark, sf_small, output=os.path.join(scratch, "join-path"))
+        rows = [tuple(r) for r in df.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    cols, expected = duckdb_rows(sf_small, reference_sql("upsert_clean_reports"))
+    assert df.columns == cols
+    problem = diff(rows, expected)
+    assert not problem, problem
