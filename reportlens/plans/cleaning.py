@@ -91,7 +91,8 @@ def upsert_clean_reports(
     from the current versions, so a report whose newest version no longer
     qualifies leaves the clean table.  Every batch writes a new snapshot
     folder and then a commit marker; a restarted job resumes after the last
-    committed batch, and re-running a batch rewrites the same snapshot.
+    committed batch, and re-running a batch writes a new attempt of the same
+    snapshot (nothing is overwritten or removed).
     Because later arrival always wins, the final table does not depend on how
     the arrivals are split into batches.
     """

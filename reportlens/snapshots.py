@@ -1,15 +1,20 @@
 """Committed snapshots of a small or incrementally merged table, as Parquet folders.
 
 A job that replaces a table batch after batch (a merged current-versions
-table, a running aggregate) writes each batch's result to its own folder
-``<root>/batch_id=<n>`` and only then appends ``n`` to a commit log.  Readers
-take the newest committed batch, so they never see a half-written table; a
-batch that is re-run after a failure rewrites its own folder and commits again,
-which changes nothing for readers.  Folders are never modified in place.
+table, a running aggregate) writes each batch's result to a new folder
+``<root>/batch_id=<n>/attempt=<stamp>-<id>`` and only then appends ``n`` and
+that folder to a commit log.  Readers take the newest committed batch, so
+they never see a half-written table; a batch that is re-run after a failure
+writes a fresh attempt folder and commits again, which changes nothing for
+readers because merges are idempotent.  Nothing is ever overwritten or
+removed: an abandoned attempt stays where it was written.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,21 +27,32 @@ class Snapshots:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.root}/batch_id={batch_id}"
+    def _attempt_folder(self, batch_id: int) -> str:
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        return f"{self.root}/batch_id={batch_id}/attempt={stamp}-{uuid.uuid4().hex[:12]}"
 
-    def committed(self, before: int | None = None) -> int | None:
-        """Newest committed batch id (below ``before`` when given), or None."""
+    def _log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema("batch_id long").json(f"{self.root}/_commits")
+            return self.spark.read.schema("batch_id long, path string").json(f"{self.root}/_commits")
         except AnalysisException:
             return None
+
+    def committed(self, before: int | None = None) -> int | None:
+        """Newest committed batch id (below ``before`` when given), or None."""
+        log = self._log()
+        if log is None:
+            return None
         if before is not None:
             log = log.where(F.col("batch_id") < F.lit(before))
         return log.agg(F.max("batch_id")).first()[0]
 
     def read(self, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder(batch_id))
+        """The committed snapshot of ``batch_id`` (its latest committed attempt)."""
+        log = self._log()
+        path = None if log is None else log.where(F.col("batch_id") == F.lit(batch_id)).agg(F.max("path")).first()[0]
+        if path is None:
+            raise ValueError(f"batch {batch_id} is not committed below {self.root}")
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         batch_id = self.committed(before)
@@ -44,9 +60,11 @@ class Snapshots:
 
     def commit(self, batch_id: int, df: DataFrame) -> DataFrame:
         """Write ``df`` as batch ``batch_id``, record the commit, and return the snapshot read back."""
-        df.write.mode("overwrite").parquet(self._folder(batch_id))
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").json(f"{self.root}/_commits")
-        return self.read(batch_id)
+        folder = self._attempt_folder(batch_id)
+        df.write.mode("errorifexists").parquet(folder)
+        record = self.spark.createDataFrame([(batch_id, folder)], "batch_id long, path string")
+        record.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def final(self) -> DataFrame:
         """The newest committed snapshot, or an empty table with the schema."""

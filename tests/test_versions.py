@@ -175,3 +175,20 @@ def test_upsert_by_full_join_matches_reference_sql(spark, sf_small, scratch):
     assert df.columns == cols
     problem = diff(rows, expected)
     assert not problem, problem
+
+
+def test_rerun_batch_writes_a_new_attempt_and_removes_nothing(spark, scratch):
+    import os
+
+    from reportlens.snapshots import Snapshots
+
+    snaps = Snapshots(spark, os.path.join(scratch, "snaps"), spark.createDataFrame([], "k long").schema)
+    assert snaps.committed() is None and snaps.final().count() == 0
+    snaps.commit(0, spark.createDataFrame([(1,)], "k long"))
+    snaps.commit(0, spark.createDataFrame([(1,)], "k long"))  # the same batch run again
+    snaps.commit(1, spark.createDataFrame([(1,), (2,)], "k long"))
+    attempts = os.listdir(os.path.join(scratch, "snaps", "batch_id=0"))
+    assert len([a for a in attempts if a.startswith("attempt=")]) == 2
+    assert snaps.committed() == 1 and snaps.committed(before=1) == 0
+    assert sorted(r.k for r in snaps.final().collect()) == [1, 2]
+    assert [r.k for r in snaps.read(0).collect()] == [1]
