@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from reportlens.operators import versions as vs
 from reportlens.plans.cleaning import upsert_clean_reports
 from reportlens.schema import RAW_FIELDS, RAW_SCHEMA
@@ -192,3 +195,32 @@ def test_rerun_batch_writes_a_new_attempt_and_removes_nothing(spark, scratch):
     assert snaps.committed() == 1 and snaps.committed(before=1) == 0
     assert sorted(r.k for r in snaps.final().collect()) == [1, 2]
     assert [r.k for r in snaps.read(0).collect()] == [1]
+
+
+_version_rows = st.lists(
+    st.tuples(
+        st.sampled_from([1, 1, 1, 1, 2, 3, 4]),  # key 1 holds most versions
+        st.integers(0, 40),  # minutes after a fixed start; equal keys and minutes are copies
+        st.sampled_from(["Class A", "Class B", None]),
+        st.sampled_from(["1999", "1999.0", None]),
+    ),
+    min_size=0,
+    max_size=80,
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(_version_rows, st.integers(1, 24))
+def test_consecutive_changes_property(spark, tmp_path_factory, drawn, parts):
+    start = dt.datetime(2003, 5, 1)
+    seen = {}
+    for key, minute, cls, year in drawn:
+        seen.setdefault((key, minute), (key, start + dt.timedelta(minutes=minute), cls, year))
+    rows = list(seen.values())
+    fields = ["report_class", "year"]
+    df = spark.createDataFrame(rows, "report_id bigint, ingested_at timestamp_ntz, report_class string, year string")
+    path = str(tmp_path_factory.mktemp("split") / "ranged")
+    ranged = vs.range_split(df, parts)
+    ranged.write.parquet(path)
+    got = sorted(tuple(r) for r in vs.consecutive_changes(spark.read.schema(ranged.schema).parquet(path), fields).collect())
+    assert got == brute_force_revisions(rows)
