@@ -57,7 +57,7 @@ def season_class_crosstab(spark: SparkSession, base_dir: str, stages: Stages | N
     """Season by class counts in season order: empty cells 0, seasons absent from the data null."""
     st = stages or Stages(spark, base_dir)
     base = st.clean().where(F.col("season").isNotNull() & F.col("report_class").isNotNull())
-    labels = ct.domain_labels(st.label_orders(), "season")
+    labels = st.domain_labels("season")
     long = ct.crosstab_long(base, "report_class", "season", labels, absent_label="null", with_ordinal=True)
     return long.select("season", "ordinal", "report_class", "n")
 
@@ -67,7 +67,7 @@ def top_state_season_crosstab(spark: SparkSession, base_dir: str, stages: Stages
     st = stages or Stages(spark, base_dir)
     cells = _state_cells(st.clean(), "season")
     top = fq.top_k_from_counts(cells, "state", st.preset.top_crosstab)
-    labels = ct.domain_labels(st.label_orders(), "season")
+    labels = st.domain_labels("season")
     wide = ct.crosstab_wide(cells, "state", "season", labels, weight="n", require_value=True)
     top_wide = wide.join(F.broadcast(top.select("state")), "state")
     return ct.wide_to_long(top_wide, "state", "season", labels, absent_label="null")
@@ -77,7 +77,7 @@ def state_season_crosstab(spark: SparkSession, base_dir: str, stages: Stages | N
     """Clean report counts for every state by the four seasons, zero-filled."""
     st = stages or Stages(spark, base_dir)
     base = st.clean().where(F.col("state").isNotNull())
-    labels = ct.domain_labels(st.label_orders(), "season")
+    labels = st.domain_labels("season")
     return ct.crosstab_long(base, "state", "season", labels, absent_label="zero")
 
 
@@ -89,7 +89,7 @@ def state_month_crosstab(spark: SparkSession, base_dir: str, stages: Stages | No
     """
     st = stages or Stages(spark, base_dir)
     base = st.clean().where(F.col("state").isNotNull())
-    labels = ct.domain_labels(st.label_orders(), "month")
+    labels = st.domain_labels("month")
     long = ct.crosstab_long(base, "state", "month", labels, absent_label="zero", with_ordinal=True)
     return long.select("state", "month", F.col("ordinal").alias("month_num"), "n")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportlens.operators import cleaning
+from reportlens.operators import cleaning, contingency
 from reportlens.schema import PRESET, Preset
 from reportlens.sources.tables import ReportTables
 
@@ -20,6 +20,7 @@ class Stages:
         self.tables = ReportTables(spark, base_dir)
         self.preset = preset
         self._typed = typed
+        self._labels: dict[str, list[tuple[str, int]]] = {}
 
     @property
     def materialised(self) -> bool:
@@ -46,10 +47,18 @@ class Stages:
 
     def with_typed(self, typed: DataFrame) -> "Stages":
         """Stages whose typed stage (and so clean and dated) is ``typed``, e.g. a written table."""
-        return Stages(self.spark, self.tables.base_dir, self.preset, typed)
+        out = Stages(self.spark, self.tables.base_dir, self.preset, typed)
+        out._labels = self._labels
+        return out
 
     def label_orders(self) -> DataFrame:
         return self.tables.label_orders()
 
+    def domain_labels(self, domain: str) -> list[tuple[str, int]]:
+        """The ordered (label, ordinal) list of one label domain, fetched once per ``Stages``."""
+        if domain not in self._labels:
+            self._labels[domain] = contingency.domain_labels(self.label_orders(), domain)
+        return self._labels[domain]
+
     def state_cohorts(self) -> DataFrame:
         return self.tables.state_cohorts()
