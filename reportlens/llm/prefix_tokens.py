@@ -75,10 +75,11 @@ class PrefixCounter:
     def _by_bytes(self, piece: bytes) -> list[int]:
         """Token counts of a piece up to each of its bytes."""
         counts, last = [0], [b""]
+        tokens, fits, longest = self.tokens, self.fits, self.longest
         for end in range(1, len(piece) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(end - longest if end > longest else 0, end):
                 token = piece[start:end]
-                if token in self.tokens and (not start or self.fits(last[start], token)):
+                if token in tokens and (not start or fits(last[start], token)):
                     counts.append(counts[start] + 1)
                     last.append(token)
                     break
@@ -143,7 +144,7 @@ def count_prefixes(docs: DataFrame, tokenizer_file: str, carry: tuple[str, ...]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = kept_by_worker(
-            tokenizer_file, lambda: ChunkCache(PrefixCounter(*shared.value).changes)
+            tokenizer_file, lambda: ChunkCache(PrefixCounter(*shared.value).changes, 900_000)
         )
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_A_BATCH):
