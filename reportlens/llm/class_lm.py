@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -123,6 +124,14 @@ class Model:
         return self.units[word] if word in self.units else _ending(word)
 
 
+def _least_frequent(words: DataFrame) -> float:
+    """A count that at most FREQUENT words reach, from numbers of words by the logarithm of their count."""
+    step = F.floor(F.log2("n") * 16)
+    steps = words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    within = [row["step"] for row, upto in zip(steps, accumulate(r["count"] for r in steps)) if upto <= FREQUENT]
+    return 2 ** ((within[-1] if within else steps[0]["step"] + 1 if steps else 0) / 16)
+
+
 def train(texts: DataFrame, folder: str) -> tuple[Model, DataFrame]:
     """The model of all ``texts``, and the table ``word``, ``n`` of all their tokens.
 
@@ -132,8 +141,8 @@ def train(texts: DataFrame, folder: str) -> tuple[Model, DataFrame]:
     counted = texts.select("text").mapInPandas(_counted, "word binary, n long")
     words = write_table(counted.groupBy("word").agg(F.sum("n").alias("n")), f"{folder}/words")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    frequent = {bytes(row["word"]): row["n"] for row in top}
+    top = words.filter(F.col("n") >= _least_frequent(words)).collect()
+    frequent = {bytes(row["word"]): row["n"] for row in sorted(top, key=lambda r: (-r["n"], r["word"]))}
     own = [END, *(word for word in frequent if word != END)][:WORD_UNITS]
     units = {word: i for i, word in enumerate(own)}
     unit = lambda word: units[word] if word in units else _ending(word)

@@ -56,12 +56,22 @@ def test_probabilities_add_up_to_one(spark, scratch):
     assert (10**model.transitions).sum(axis=1) == pytest.approx(np.ones(class_lm.CLASSES))
 
 
-def test_exchange_finds_planted_classes():
+def test_no_single_exchange_raises_the_likelihood():
     draw = np.random.default_rng(1)
-    of = np.arange(180) % 6
-    pairs = draw.poisson(np.where(of[None] == (of[:, None] + 1) % 6, 30, 0.5)).astype(float)
-    found = class_lm.cluster(pairs, classes=6, passes=20)
-    assert len(set(zip(of, found))) == 6
+    pairs = draw.poisson(draw.gamma(0.3, 20, (30, 30))).astype(float)
+    found = class_lm.cluster(pairs, classes=5, passes=50)
+
+    def likelihood(classes):
+        member = np.eye(5)[classes]
+        table = member.T @ pairs @ member
+        weight = lambda n: (n * np.log(np.maximum(n, 1))).sum()
+        return weight(table) - weight(table.sum(axis=0)) - weight(table.sum(axis=1))
+
+    for unit in range(30):
+        for other in range(5):
+            moved = found.copy()
+            moved[unit] = other
+            assert likelihood(moved) <= likelihood(found) + 1e-5
 
 
 def test_no_documents(spark, no_docs, scratch):
