@@ -82,7 +82,7 @@ def cluster(pairs: np.ndarray, classes: int = CLASSES, passes: int = PASSES) ->
             table[old] -= right
             table[:, old] -= left
             table[old, old] -= same
-            rows, columns = table.sum(axis=1), table.sum(axis=0)
+            rows, columns = table.sum(axis=1) + left, table.sum(axis=0) + right
             gain = (weight(table + right) - weight(table)).sum(axis=1)
             gain += (weight(table.T + left) - weight(table.T)).sum(axis=1)
             own = np.diagonal(table)

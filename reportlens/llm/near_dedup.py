@@ -159,7 +159,8 @@ def links(texts: DataFrame, folder: str) -> DataFrame:
         .filter("a != b")
     )
     distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    of = lambda side: texts.select(F.col("digest").alias(side), F.col("text").alias(f"text_{side}"))
+    alike = write_table(texts.join(meets.select("digest"), "digest"), f"{folder}/alike")
+    of = lambda side: alike.select(F.col("digest").alias(side), F.col("text").alias(f"text_{side}"))
     candidates = write_table(distinct, f"{folder}/candidates")
     return candidates.join(of("a"), "a").join(of("b"), "b").mapInPandas(_compared, "a binary, b binary")
 
