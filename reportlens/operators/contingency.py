@@ -17,27 +17,16 @@ from pyspark.sql import functions as F
 from reportlens.functions import percent_1dp, ratio_percent
 from reportlens.schema import CLASS_A, CLASS_B, CLASS_C
 
-# A label domain drives one aggregate column per label; past this size a
-# domain is not a label list and the crosstab should group by both keys.
-MAX_LABELS = 1000
-
 
 def domain_labels(label_orders: DataFrame, domain: str) -> list[tuple[str, int]]:
-    """The ordered labels of one domain of a label-order table, as (label, ordinal).
-
-    The lookup table is small and fixed; the size check keeps a wrong input
-    from pulling an unbounded result into the driver.
-    """
+    """The ordered labels of one domain of the small, fixed label-order table, as (label, ordinal)."""
     rows = (
         label_orders.where(F.col("domain") == F.lit(domain))
         .select("label", "ordinal")
         .distinct()
         .orderBy("ordinal", "label")
-        .limit(MAX_LABELS + 1)
         .collect()
     )
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"label domain {domain!r} has more than {MAX_LABELS} labels")
     return [(r["label"], r["ordinal"]) for r in rows]
 
 

@@ -77,16 +77,17 @@ def null_rates(df: DataFrame, columns: Sequence[str], stage: str, rows: Column |
     return [F.count_if(keep & F.col(c).isNull()).alias(f"{stage}:{c}") for c in columns]
 
 
-def ordered_rows(df: DataFrame, order: Sequence[Column], n: int, rank_name: str = "row_rank") -> DataFrame:
-    """The first ``n`` rows in ``order`` with their rank (a top-n sort, not a full sort)."""
-    first = df.orderBy(*order).limit(n)
-    return first.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def last_rows(df: DataFrame, keys: Sequence[str], n: int, rank_name: str = "row_rank") -> DataFrame:
-    """The last ``n`` rows in ascending ``keys`` order, ranked 1..n in that same order."""
-    last = df.orderBy(*[F.col(k).desc() for k in keys]).limit(n)
-    return last.withColumn(rank_name, F.row_number().over(Window.orderBy(*[F.col(k).asc() for k in keys])).cast("int"))
+def end_rows(df: DataFrame, keys: Sequence[str], n: int, last: bool = False) -> DataFrame:
+    """The first or ``last`` ``n`` rows in ascending order of ``keys``, ranked 1..n in that order.
+
+    The rows' first keys are found in a scan of the key columns alone; only
+    their rows are then read whole, by a filter that reaches the file scan.
+    """
+    order = [F.col(k).desc() if last else F.col(k).asc() for k in keys]
+    ends = {row[0] for row in df.select(*keys).orderBy(*order).limit(n).collect()}
+    found = df.where(F.col(keys[0]).isin(*ends)).orderBy(*order).limit(n)
+    rank = F.row_number().over(Window.orderBy(*[F.col(k).asc() for k in keys]))
+    return found.withColumn("row_rank", rank.cast("int"))
 
 
 def first_distinct(df: DataFrame, column: str, order_key: str, n: int) -> DataFrame:

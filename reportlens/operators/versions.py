@@ -35,88 +35,6 @@ def repeated_keys(df: DataFrame, key: str = "report_id", order: str = "ingested_
     return per_key.where(F.col("n_rows") > 1)
 
 
-# Bytes a broadcast (key, arrival) pair is taken to cost, hash table overhead included.
-BROADCAST_PAIR_BYTES = 64
-
-_SIZE_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-
-
-def broadcast_key_limit(spark) -> int:
-    """How many (key, arrival) pairs a merge may broadcast: the session's broadcast threshold over their size.
-
-    Zero when broadcasting is switched off (a threshold of -1).
-    """
-    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
-    digits = text.rstrip("bkmg")
-    size = int(float(digits)) * _SIZE_UNITS.get(text[len(digits):], 1)
-    return max(0, size // BROADCAST_PAIR_BYTES)
-
-
-def merge_batch(
-    current: DataFrame | None,
-    batch: DataFrame,
-    key: str = "report_id",
-    order: str = "ingested_at",
-    max_broadcast_keys: int | None = None,
-) -> DataFrame:
-    """The latest version of every key after ``batch`` arrives on top of ``current``.
-
-    The batch is first reduced to its latest version per key; then each key
-    keeps the side with the later ``order`` (the current row on ties, which
-    are identical versions).  An older version arriving late never replaces a
-    newer one, and merging the same batch twice changes nothing.  ``current``
-    must hold one row per key.
-
-    When the batch's keys fit the broadcast budget (``max_broadcast_keys``,
-    by default from the session's broadcast threshold; checked first), the
-    current table is only filtered against the broadcast keys, map-side, and
-    never shuffled; otherwise the merge is one full outer join on the key.
-    """
-    incoming = latest_versions(batch, key, order)
-    if current is None:
-        return incoming
-    limit = broadcast_key_limit(batch.sparkSession) if max_broadcast_keys is None else max_broadcast_keys
-    if limit > 0 and _at_most(batch, incoming, key, limit):
-        return _merge_broadcast_keys(current, incoming, key, order)
-    return _merge_full_join(current, incoming, key, order)
-
-
-def _at_most(batch: DataFrame, incoming: DataFrame, key: str, limit: int) -> bool:
-    """Whether ``incoming`` has at most ``limit`` keys.
-
-    The batch's row count bounds its key count and needs no shuffle, so it is
-    tried first; the exact count (which shuffles the batch's keys) only runs
-    when a batch has more rows than the budget, e.g. many repeats of few keys.
-    """
-    if batch.select(key).limit(limit + 1).count() <= limit:
-        return True
-    return incoming.select(key).limit(limit + 1).count() <= limit
-
-
-def _merge_broadcast_keys(current: DataFrame, incoming: DataFrame, key: str, order: str) -> DataFrame:
-    """Merge when the incoming keys are few: two broadcast joins against ``current``, no shuffle of it."""
-    arriving = F.broadcast(incoming.select(key, F.col(order).alias("_new")))
-    flagged = current.join(arriving, key, "left")
-    kept = flagged.where(F.col("_new").isNull() | (F.col("_new") <= F.col(order))).select(*current.columns)
-    # Current arrivals of the incoming keys (at most one row per incoming key; two columns read).
-    matched = flagged.where(F.col("_new").isNotNull()).select(key, F.col(order).alias("_cur"))
-    newer = F.col("_cur").isNull() | (F.col(order) > F.col("_cur"))
-    winners = incoming.join(matched, key, "left").where(newer).select(*current.columns)
-    return kept.unionByName(winners)
-
-
-def _merge_full_join(current: DataFrame, incoming: DataFrame, key: str, order: str) -> DataFrame:
-    """Merge as one full outer join on the key, for batches too large to broadcast."""
-    cur, new = current.alias("cur"), incoming.alias("new")
-    take_new = F.col(f"cur.{order}").isNull() | (F.col(f"new.{order}") > F.col(f"cur.{order}"))
-    cols = [
-        F.when(take_new, F.col(f"new.`{c}`")).otherwise(F.col(f"cur.`{c}`")).alias(c) if c != key
-        else F.coalesce(F.col(f"cur.`{c}`"), F.col(f"new.`{c}`")).alias(c)
-        for c in current.columns
-    ]
-    return cur.join(new, F.col(f"cur.{key}") == F.col(f"new.{key}"), "full_outer").select(*cols)
-
-
 def range_split(versions: DataFrame, partitions: int, key: str = "report_id", order: str = "ingested_at") -> DataFrame:
     """``versions`` range-partitioned on (key, order) into ``partitions`` parts, each row tagged ``_part``.
 

@@ -85,38 +85,33 @@ def upsert_clean_reports(
 ) -> DataFrame:
     """Keep the clean table current as report versions arrive in batches by ``ingested_at``.
 
-    Each batch is merged by report number into the table of current versions
-    (later arrival replaces earlier, an older version never replaces a newer
-    one, a repeated batch changes nothing), and the clean table is derived
-    from the current versions, so a report whose newest version no longer
-    qualifies leaves the clean table.  Every batch writes a new snapshot
-    folder and then a commit marker; a restarted job resumes after the last
-    committed batch, and re-running a batch writes a new attempt of the same
-    snapshot (nothing is overwritten or removed).
-    Because later arrival always wins, the final table does not depend on how
-    the arrivals are split into batches.
+    Each batch adds the newest version it has of every report to a committed
+    table and rewrites nothing; the clean table is derived from the newest
+    versions over all batches, so a report whose newest version no longer
+    qualifies leaves it.  As the latest arrival always wins, neither the split
+    into batches nor a repeated batch changes the result.
+
+    A run on an existing ``output`` goes on from the latest arrival committed
+    there, with what has been delivered since, and publishes a new clean table
+    when there was any.
     """
     st = Stages(spark, base_dir)
     raw = st.raw()
     root = output or run_dir(spark, "upsert_clean_reports")
-    snaps = Snapshots(spark, f"{root}/current", raw.schema)
-    done = snaps.committed()
-    current = None if done is None else snaps.read(done)
-    last = done
-    for i, (lo, hi) in enumerate(ingest_batches(raw, n_batches)):
-        if done is not None and i <= done:
-            continue
-        current = snaps.commit(i, vs.merge_batch(current, raw.where(_in_window(lo, hi))))
-        last = i
-    if current is None:
-        current = spark.createDataFrame([], raw.schema)
+    arrivals = Snapshots(spark, f"{root}/arrivals", raw.schema)
+    done = arrivals.committed()
+    since = arrivals.every().agg(F.max("ingested_at")).first()[0]
+    if since is not None:
+        seen = arrivals.every().where(F.col("ingested_at") == F.lit(since)).select("report_id", "ingested_at")
+        raw = raw.where(F.col("ingested_at") >= F.lit(since)).join(seen, ["report_id", "ingested_at"], "left_anti")
+    if done is None or not raw.isEmpty():
+        for i, (lo, hi) in enumerate(ingest_batches(raw, n_batches), 0 if done is None else done + 1):
+            arrivals.commit(i, vs.latest_versions(raw.where(_in_window(lo, hi)).select(*arrivals.schema.names)))
+    last = arrivals.committed()
+    current = vs.latest_versions(arrivals.every())
     clean = cl.filter_cutoff_keep_null(cl.type_reports(current), "year", st.preset.year_cutoff)
-    if last is None:
-        return clean
     published = Snapshots(spark, f"{root}/clean", clean.schema)
-    if published.committed() == last:
-        return published.read(last)
-    return published.commit(last, clean)
+    return published.read(last) if published.committed() == last else published.commit(last, clean)
 
 
 # Fields whose revisions ``report_revisions`` tracks: the typed fields the

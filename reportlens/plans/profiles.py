@@ -185,13 +185,13 @@ def date_parse_failures(spark: SparkSession, base_dir: str, stages: Stages | Non
 def head_rows(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """First five raw rows in report order (report number, then arrival)."""
     raw = (stages or Stages(spark, base_dir)).raw()
-    return pf.ordered_rows(raw, [F.col("report_id").asc(), F.col("ingested_at").asc()], 5)
+    return pf.end_rows(raw, ["report_id", "ingested_at"], 5)
 
 
 def tail_rows(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:
     """Last five raw rows in report order, ranked in that same ascending order."""
     raw = (stages or Stages(spark, base_dir)).raw()
-    return pf.last_rows(raw, ["report_id", "ingested_at"], 5)
+    return pf.end_rows(raw, ["report_id", "ingested_at"], 5, last=True)
 
 
 def audit_report(spark: SparkSession, base_dir: str, stages: Stages | None = None) -> DataFrame:

@@ -34,7 +34,9 @@ class Snapshots:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema("batch_id long, path string").json(f"{self.root}/_commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def committed(self, before: int | None = None) -> int | None:
@@ -58,6 +60,14 @@ class Snapshots:
         batch_id = self.committed(before)
         return None if batch_id is None else self.read(batch_id)
 
+    def every(self) -> DataFrame:
+        """The rows of all committed batches together, for tables that batches only add to."""
+        log = self._log()
+        attempts = [] if log is None else log.groupBy("batch_id").agg(F.max("path").alias("path")).collect()
+        if not attempts:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(a["path"] for a in attempts))
+
     def commit(self, batch_id: int, df: DataFrame) -> DataFrame:
         """Write ``df`` as batch ``batch_id``, record the commit, and return the snapshot read back."""
         folder = self._attempt_folder(batch_id)

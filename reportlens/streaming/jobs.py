@@ -129,16 +129,15 @@ def stream_ingest_day_counts(spark: SparkSession, base_dir: str, output: str | N
 
 
 def run_current_versions(stream: DataFrame, root: str):
-    """Start merging ``stream`` into committed snapshots of current versions; returns the running query."""
+    """Start adding each micro-batch's newest versions to a committed table; returns the running query."""
     spark = stream.sparkSession
     snaps = Snapshots(spark, f"{root}/current", RAW_SCHEMA)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = snaps.latest(before=batch_id)
-        snaps.commit(batch_id, vs.merge_batch(previous, batch))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        snaps.commit(batch_id, vs.latest_versions(batch))
 
     return (
-        stream.writeStream.foreachBatch(merge)
+        stream.writeStream.foreachBatch(add)
         .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -150,4 +149,4 @@ def stream_current_reports(spark: SparkSession, base_dir: str, output: str | Non
     root = output or run_dir(spark, "stream_current_reports")
     query = run_current_versions(report_stream(spark, _source(base_dir)), root)
     query.awaitTermination()
-    return Snapshots(spark, f"{root}/current", RAW_SCHEMA).final()
+    return vs.latest_versions(Snapshots(spark, f"{root}/current", RAW_SCHEMA).every())

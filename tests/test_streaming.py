@@ -61,8 +61,8 @@ def test_current_versions_stream_matches_batch(spark, sf_tiny, scratch):
     spark.createDataFrame(ordered[half:], RAW_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "b"))
     jobs.run_current_versions(jobs.report_stream(spark, f"{landing}/*"), root).awaitTermination()
 
-    got = Snapshots(spark, f"{root}/current", RAW_SCHEMA).final()
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, latest_versions(raw).collect()))
+    got = Snapshots(spark, f"{root}/current", RAW_SCHEMA).every()
+    assert sorted(map(tuple, latest_versions(got).collect())) == sorted(map(tuple, latest_versions(raw).collect()))
 
 
 def test_exact_path_glob_matches_only_that_path():

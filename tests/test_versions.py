@@ -26,17 +26,6 @@ def test_latest_version_and_repeats(spark):
     assert reps == [(1, 3, 2)]
 
 
-def test_merge_is_idempotent_and_older_versions_lose(spark):
-    first = spark.createDataFrame([version(1, 5), version(2, 1)], RAW_SCHEMA)
-    late_old = spark.createDataFrame([version(1, 2, year="1970"), version(3, 4)], RAW_SCHEMA)
-    current = vs.merge_batch(None, first)
-    merged = vs.merge_batch(current, late_old)
-    again = vs.merge_batch(merged, late_old)
-    by_id = {r.report_id: r.year for r in again.collect()}
-    assert by_id == {1: "1999", 2: "1999", 3: "1999"}
-    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, again.collect()))
-
-
 def test_upsert_removes_reports_whose_newest_version_fails(spark, scratch):
     import os
 
@@ -59,6 +48,19 @@ def test_upsert_removes_reports_whose_newest_version_fails(spark, scratch):
     assert sorted(map(tuple, again.collect())) == result
 
 
+def test_upsert_goes_on_with_what_arrived_since(spark, scratch):
+    import os
+
+    base, out = os.path.join(scratch, "tables"), os.path.join(scratch, "upsert")
+    first = [version(i, i) for i in range(1, 9)]
+    later = [version(i, 8) for i in (20, 21)] + [version(2, 9, year="1980"), version(3, 10, "Media Article"), version(22, 12)]
+    for rows in (first, later):
+        spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/sighting_reports.parquet")
+        resumed = sorted(map(tuple, upsert_clean_reports(spark, base, output=out, n_batches=3).collect()))
+        assert resumed == sorted(map(tuple, upsert_clean_reports(spark, base).collect()))
+    assert [r[0] for r in resumed] == [1, 2, 4, 5, 6, 7, 8, 20, 21, 22]
+
+
 def revision_rows():
     """Made-up versions: one hot report with many revisions, copies, nulls and single-version reports."""
     rows = []
@@ -120,30 +122,6 @@ def test_hot_report_spans_parts(spark, scratch):
     assert parts > 4
 
 
-def test_broadcast_and_join_merges_agree(spark):
-    rows = [version(i, 1 + i % 5, year=str(1950 + i)) for i in range(40)]
-    later = [version(i, 3, year="2001") for i in range(0, 60, 3)] + [version(7, 3), version(7, 3)]
-    current = vs.merge_batch(None, spark.createDataFrame(rows, RAW_SCHEMA))
-    batch = spark.createDataFrame(later, RAW_SCHEMA)
-    by_join = sorted(map(tuple, vs.merge_batch(current, batch, max_broadcast_keys=0).collect()))
-    by_broadcast = sorted(map(tuple, vs.merge_batch(current, batch, max_broadcast_keys=1000).collect()))
-    assert by_join == by_broadcast
-    assert len(by_join) == len({r[0] for r in by_join}) == 46
-    # A budget smaller than the batch's key count takes the join path and gives the same table.
-    assert sorted(map(tuple, vs.merge_batch(current, batch, max_broadcast_keys=5).collect())) == by_join
-
-
-def test_broadcast_key_limit_reads_the_threshold(spark):
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    try:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        assert vs.broadcast_key_limit(spark) == 0
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1MB")
-        assert vs.broadcast_key_limit(spark) == (1 << 20) // vs.BROADCAST_PAIR_BYTES
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-
-
 def test_consecutive_changes_of_an_empty_table(spark, scratch):
     import os
 
@@ -159,27 +137,6 @@ def test_consecutive_changes_of_an_empty_table(spark, scratch):
     ]
 
 
-def test_upsert_by_full_join_matches_reference_sql(spark, sf_small, scratch):
-    import os
-
-    from compare import diff, duckdb_rows
-
-    from reportlens.plans.reference_sql import reference_sql
-
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    try:
-        # No broadcast budget: every batch merges through the full outer join.
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        df = upsert_clean_reports(spark, sf_small, output=os.path.join(scratch, "join-path"))
-        rows = [tuple(r) for r in df.collect()]
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    cols, expected = duckdb_rows(sf_small, reference_sql("upsert_clean_reports"))
-    assert df.columns == cols
-    problem = diff(rows, expected)
-    assert not problem, problem
-
-
 def test_rerun_batch_writes_a_new_attempt_and_removes_nothing(spark, scratch):
     import os
 
