@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import regex
 
@@ -12,6 +13,8 @@ import regex
 PATTERN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+LONG_PIECE = 200
+NEVER = 1 << 40
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _SPACE_AFTER_INK = re.compile(r"(?<=\S)(?= )")
 
@@ -32,7 +35,7 @@ def chunks(text: str) -> list[str]:
 class ChunkCache(dict):
     """Results of ``encode`` for chunks that follow a blank; emptied when it holds ``limit`` of them."""
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 400_000):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 900_000):
         self.encode, self.limit = encode, limit
 
     def __missing__(self, chunk: str) -> bytes:
@@ -63,9 +66,24 @@ def kept_by_worker(file: str, make: Callable[[], ChunkCache]) -> ChunkCache:
 def merge(piece: bytes, rank: Callable[[bytes, bytes], int | None]) -> list[bytes]:
     """Merges neighbours in ``piece``, from single bytes on, always the pair of lowest rank first.
 
-    Equal ranks merge from the left.  A heap of ranked pairs keeps long pieces
-    near linear.
+    Equal ranks merge from the left.
     """
+    if len(piece) > LONG_PIECE:
+        return _merge_long(piece, rank)
+    parts = [piece[i : i + 1] for i in range(len(piece))]
+    ranks = [NEVER if (r := rank(a, b)) is None else r for a, b in pairwise(parts)]
+    while ranks and (lowest := min(ranks)) < NEVER:
+        i = ranks.index(lowest)
+        parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        del ranks[i]
+        for k in (i - 1, i):
+            if 0 <= k < len(ranks):
+                ranks[k] = NEVER if (r := rank(parts[k], parts[k + 1])) is None else r
+    return parts
+
+
+def _merge_long(piece: bytes, rank: Callable[[bytes, bytes], int | None]) -> list[bytes]:
+    """The same with a heap of ranked pairs, whose cost stays near linear."""
     parts: list[bytes | None] = [piece[i : i + 1] for i in range(len(piece))]
     after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
     ranked = [
