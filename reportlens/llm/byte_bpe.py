@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from base64 import b64decode
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 from struct import pack
 
@@ -34,6 +35,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def encoder(ranks: dict[bytes, int]) -> ChunkCache:
     """Encodes texts to packed ids by ``ranks``."""
 
+    @lru_cache(200_000)
     def ids(piece: bytes) -> list[int]:
         if piece in ranks:
             return [ranks[piece]]
