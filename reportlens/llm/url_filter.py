@@ -163,7 +163,7 @@ def score(urls: DataFrame, model: DataFrame) -> DataFrame:
         known = model.filter(F.length("context") == order).select(
             F.col("context").alias(f"context_{order}"), F.col("ratios").alias(f"ratios_{order}")
         )
-        before = F.right(F.col("before"), F.lit(order)) if order else F.lit("")
+        before = F.substring("before", ORDER + 1 - order, order)
         placed = placed.join(F.broadcast(known), before == F.col(f"context_{order}"), "left")
         ratios.append(F.col(f"ratios_{order}"))
     at = F.instr(F.lit(ALPHABET), F.col("symbol")) - 1
