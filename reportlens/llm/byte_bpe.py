@@ -13,18 +13,22 @@ from __future__ import annotations
 
 import os
 from base64 import b64decode
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 from struct import pack
+from typing import Any
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from reportlens.llm.bpe import PATTERN, ChunkCache, kept_by_worker, merge
 
+ROWS_A_BATCH = 500
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a ``.tiktoken`` file with their ranks, which are also their ids."""
@@ -35,7 +39,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def encoder(ranks: dict[bytes, int]) -> ChunkCache:
     """Encodes texts to packed ids by ``ranks``."""
 
-    @lru_cache(200_000)
+    @lru_cache(50_000)
     def ids(piece: bytes) -> list[int]:
         if piece in ranks:
             return [ranks[piece]]
@@ -48,6 +52,27 @@ def encoder(ranks: dict[bytes, int]) -> ChunkCache:
     return ChunkCache(encode)
 
 
+def _with_bytes(
+    docs: DataFrame, source: str, into: str, convert: Callable[[], Callable[[Any], bytes]]
+) -> DataFrame:
+    """``docs`` with the binary column ``into``, made from ``source`` by what ``convert`` returns in each task.
+
+    Results leave a task after a few rows, so that long texts do not pile up.
+    """
+    kept = docs.drop(into)
+    names = kept.columns
+
+    def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        function = convert()
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_A_BATCH):
+                rows = batch.slice(start, ROWS_A_BATCH)
+                made = pa.array([function(value) for value in rows[source].to_pylist()], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(rows[name] for name in names), made], [*names, into])
+
+    return docs.mapInArrow(converted, StructType([*kept.schema.fields, StructField(into, BinaryType())]))
+
+
 def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """Adds the packed token ids of the column ``text``; a null text is encoded as an empty one.
 
@@ -56,29 +81,22 @@ def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", into: str
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
 
-    @F.pandas_udf("binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode() -> Callable[[str | None], bytes]:
         cache = kept_by_worker(ranks_file, lambda: encoder(ranks.value))
-        for texts in batches:
-            yield pd.Series([cache.joined(t) if t else b"" for t in texts], dtype=object)
+        return lambda value: cache.joined(value) if value else b""
 
-    return docs.withColumn(into, encoded(text))
+    return _with_bytes(docs, text, into, encode)
 
 
 def decode_ids(docs: DataFrame, ranks_file: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Adds the bytes that the packed token ids in the column ``ids`` stand for."""
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
 
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode() -> Callable[[bytes | None], bytes]:
         tokens = {rank: token for token, rank in ranks.value.items()}
-        for packed in batches:
-            yield pd.Series(
-                [b"".join(map(tokens.__getitem__, np.frombuffer(p or b"", "<u4").tolist())) for p in packed],
-                dtype=object,
-            )
+        return lambda packed: b"".join(map(tokens.__getitem__, np.frombuffer(packed or b"", "<u4").tolist()))
 
-    return docs.withColumn(into, decoded(ids))
+    return _with_bytes(docs, ids, into, decode)
 
 
 def tokenised(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
