@@ -101,3 +101,16 @@ def consecutive_changes(
     )
     n_changed = sum((F.col(f"{c}_changed").cast("int") for c in fields), F.lit(0))
     return out.withColumn("n_fields_changed", n_changed)
+
+
+def newest_values(records: DataFrame, fields: list[str], key: str, order: list[str]) -> DataFrame:
+    """Per ``key``, for each field on its own, the value of the newest record that has one.
+
+    ``order`` names the columns by which records follow one another.  The
+    aggregate keeps one candidate per key and field in every task before the
+    shuffle, however many records a key has.
+    """
+    newest = [
+        F.max(F.when(F.col(field).isNotNull(), F.struct(*order, field)))[field].alias(field) for field in fields
+    ]
+    return records.groupBy(key).agg(*newest)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportlens.plans import cleaning, crosstabs, distributions, hypotheses, profiles, report
+from reportlens.plans import cleaning, crosstabs, distributions, hypotheses, profiles, report, studies
 from reportlens.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -20,6 +20,7 @@ JOBS: dict[str, Job] = {
     "duplicate_reports": cleaning.duplicate_reports,
     "quarantine_reports": cleaning.quarantine_reports,
     "upsert_clean_reports": cleaning.upsert_clean_reports,
+    "backfilled_reports": cleaning.backfilled_reports,
     "report_revisions": cleaning.report_revisions,
     "revision_field_counts": cleaning.revision_field_counts,
     # profiling and audits
@@ -84,6 +85,12 @@ JOBS: dict[str, Job] = {
     "cohort_class_rate": hypotheses.cohort_class_rate,
     "seasonal_share": hypotheses.seasonal_share,
     "hypothesis_report": hypotheses.hypothesis_report,
+    # statistical studies
+    "hypothesis_tests": studies.hypothesis_tests,
+    "bear_report_correlation": studies.bear_report_correlation,
+    "media_report_lags": studies.media_report_lags,
+    "year_completeness": studies.year_completeness,
+    "class_terms": studies.class_terms,
     # the whole report
     "full_report": report.full_report,
     # streaming

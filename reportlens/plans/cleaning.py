@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportlens.functions import repair_year
 from reportlens.operators import cleaning as cl
 from reportlens.operators import versions as vs
 from reportlens.plans.stages import Stages
 from reportlens.session import run_dir, write_table
 from reportlens.snapshots import Snapshots
+from reportlens.sources.csv_reports import read_source_export
+from reportlens.sources.tables import REPORTS, table_path
 
 
 def typed_reports(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,6 +37,16 @@ def clean_reports(spark: SparkSession, base_dir: str, output: str | None = None)
     return write_table(clean, output or f"{run_dir(spark, 'clean_reports')}/clean")
 
 
+def clean_export(spark: SparkSession, export: str, tables: str | None = None) -> DataFrame:
+    """Load the source's own CSV export as ``sighting_reports`` into the folder ``tables``, and clean it.
+
+    Any other job can then run over that folder.
+    """
+    folder = tables or run_dir(spark, "clean_export")
+    write_table(read_source_export(spark, export), table_path(folder, REPORTS))
+    return Stages(spark, folder).clean()
+
+
 def dated_reports(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Clean reports with a known year, tagged with their decade, written and read back."""
     dated = Stages(spark, base_dir).dated()
@@ -114,6 +127,44 @@ def upsert_clean_reports(
     return published.read(last) if published.committed() == last else published.commit(last, clean)
 
 
+# Fields that earlier versions and follow-up forms can complete, in ascending order.
+COMPLETED_FIELDS = ("month", "report_class", "season", "state", "year")
+
+
+def backfilled_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current clean reports, with missing fields taken from earlier versions and follow-up forms.
+
+    A class, year, season, month or state that the newest version of a report
+    lacks comes from the newest other record that has it; at equal times a
+    version goes before a form.  An unreadable year counts as missing.  The
+    year cutoff applies after that.  ``filled_fields`` names what was filled.
+    """
+    st = Stages(spark, base_dir)
+    versions = st.typed().select(
+        "report_id", F.col("ingested_at").alias("known_at"), F.lit(True).alias("is_version"), *COMPLETED_FIELDS
+    )
+    forms = (
+        st.tables.followups()
+        .withColumn("year", repair_year(F.col("year"), st.preset.min_valid_year, st.preset.max_valid_year))
+        .select("report_id", F.col("received_at").alias("known_at"), F.lit(False).alias("is_version"), *COMPLETED_FIELDS)
+    )
+    known = vs.newest_values(
+        versions.unionByName(forms), list(COMPLETED_FIELDS), "report_id", ["known_at", "is_version"]
+    ).select("report_id", *(F.col(field).alias(f"known_{field}") for field in COMPLETED_FIELDS))
+    current = cl.type_reports(vs.latest_versions(st.raw()))
+    filled = [
+        F.when(F.col(field).isNull() & F.col(f"known_{field}").isNotNull(), F.lit(field)) for field in COMPLETED_FIELDS
+    ]
+    columns = [
+        F.coalesce(name, f"known_{name}").alias(name) if name in COMPLETED_FIELDS else F.col(name)
+        for name in current.columns
+    ]
+    completed = current.join(known, "report_id", "left").select(
+        *columns, F.array_compact(F.array(*filled)).alias("filled_fields")
+    )
+    return cl.filter_cutoff_keep_null(completed, "year", st.preset.year_cutoff)
+
+
 # Fields whose revisions ``report_revisions`` tracks: the typed fields the
 # analyses read, and the witness narrative.
 TRACKED_FIELDS = ("report_type", "report_class", "year", "season", "month", "state", "observed")

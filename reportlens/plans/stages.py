@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportlens.operators import cleaning, contingency
+from reportlens.operators import cleaning, contingency, versions
 from reportlens.schema import PRESET, Preset
 from reportlens.sources.tables import ReportTables
 
@@ -42,6 +42,10 @@ class Stages:
     def clean(self) -> DataFrame:
         return cleaning.filter_cutoff_keep_null(self.typed(), "year", self.preset.year_cutoff)
 
+    def current_clean(self) -> DataFrame:
+        """The clean rules applied to the newest version of every report."""
+        return cleaning.clean_reports(versions.latest_versions(self.raw()), self.preset.year_cutoff)
+
     def dated(self) -> DataFrame:
         return cleaning.dated_reports(self.clean())
 

@@ -19,6 +19,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportlens.schema import RAW_FIELDS
+
 # Text read as missing: the empty string and the common NA spellings.
 MISSING_TOKENS: tuple[str, ...] = (
     "",
@@ -108,3 +110,26 @@ def read_reports_csv(spark: SparkSession, path: str, types: Mapping[str, str] |
         c = F.col(f"`{header}`")
         cols.append((c.cast(types[name]) if name in types else c).alias(name))
     return text.select(*cols)
+
+
+# Headers of the source's own exports.  ``Observed`` occurs twice there; the
+# reader calls the second ``Observed.1``.
+EXPORT_HEADERS: Mapping[str, str] = {name: name.replace("_", " ").title() for name, _ in RAW_FIELDS} | {
+    "report_class": "Class",
+    "date_text": "Date",
+    "a_g_references": "A & G References",
+    "observed_1": "Observed.1",
+}
+
+
+def read_source_export(spark: SparkSession, path: str) -> DataFrame:
+    """The report table from an export with the source's own headers, in any order.
+
+    Missing-value tokens become null and the key and arrival columns are cast.
+    An export that lacks a header is refused with an error naming it.
+    """
+    text = read_csv_text(spark, path)
+    absent = [header for header in EXPORT_HEADERS.values() if header not in text.columns]
+    if absent:
+        raise ValueError(f"the export at {path} lacks the headers: {', '.join(absent)}")
+    return text.select(*(F.col(f"`{EXPORT_HEADERS[name]}`").cast(kind).alias(name) for name, kind in RAW_FIELDS))

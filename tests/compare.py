@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("sighting_reports", "label_orders", "state_cohorts")
+TABLES = ("sighting_reports", "label_orders", "state_cohorts", "report_followups", "state_bears")
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
