@@ -7,8 +7,9 @@ belongs to one coordinate of the signature and the earliest keeps it, so two
 texts agree in a coordinate as often as their weighted sets overlap.  A text
 throws about ``k log k`` darts for ``k`` coordinates, however long it is.
 
-Texts that agree in a band of coordinates are compared word by word; those
-with a similarity of 0.8 or more are linked, and linked texts form a group.
+Texts that agree in a band of coordinates may be similar.  Their signatures are
+compared first, then the texts themselves word by word; those with a similarity
+of 0.8 or more are linked, and linked texts form a group.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from reportlens.session import run_dir, write_table
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
+#: Texts are compared if this share of their signatures agrees, four standard errors below SIMILARITY.
+AGREEMENT = 0.65
 DARTS_A_THROW = 8
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -101,16 +104,20 @@ def signature(elements: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     return found
 
 
-def band_keys(text: str) -> np.ndarray | None:
-    """A key for each band of the text's signature, then one for each two neighbouring bands."""
+def keys_and_sketch(text: str) -> tuple[np.ndarray | None, bytes | None]:
+    """The keys under which a text meets others, and one byte for each coordinate of its signature.
+
+    There is a key for each band, then one for each two neighbouring bands.
+    """
     elements = shingles(text)
     if not len(elements):
-        return None
+        return None, None
     rows = signature(elements).view(np.uint64).reshape(BANDS, ROWS)
     keys = np.arange(BANDS, dtype=np.uint64)
     for k in range(ROWS):
         keys = _mix(keys * _BASE + rows[:, k])
-    return np.concatenate([keys, _mix(keys * _BASE + np.roll(keys, 1))]).view(np.int64)
+    keys = np.concatenate([keys, _mix(keys * _BASE + np.roll(keys, 1))])
+    return keys.view(np.int64), _mix(rows).astype(np.uint8).tobytes()
 
 
 def similarity(a: str, b: str) -> float:
@@ -123,7 +130,15 @@ def similarity(a: str, b: str) -> float:
 
 def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for texts in batches:
-        yield pd.DataFrame({"digest": texts["digest"], "keys": texts["text"].map(band_keys)})
+        found = [keys_and_sketch(text) for text in texts["text"]]
+        yield texts[["digest"]].assign(keys=[k for k, _ in found], sketch=[s for _, s in found])
+
+
+def _agreeing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pairs in batches:
+        a, b = (np.frombuffer(b"".join(pairs[name]), np.uint8) for name in ("sketch_a", "sketch_b"))
+        agree = (a == b).reshape(len(pairs), BANDS * ROWS).mean(axis=1)
+        yield pairs.loc[agree >= AGREEMENT, ["a", "b"]]
 
 
 def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,22 +147,46 @@ def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pairs.loc[alike, ["a", "b"]]
 
 
-def links(texts: DataFrame, folder: str) -> DataFrame:
-    """Pairs ``a``, ``b`` of digests whose texts are similar, for distinct texts.
+def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with ``column`` of ``table`` for both ends."""
+    of = lambda side: table.select(F.col("digest").alias(side), F.col(column).alias(f"{column}_{side}"))
+    return pairs.join(of("a"), "a").join(of("b"), "b")
+
+
+def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose texts are similar, whichever way round and how often they come."""
+    distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    agreeing = _with_both(distinct, sketches, "sketch").mapInPandas(_agreeing, "a binary, b binary")
+    close = write_table(agreeing, f"{folder}/close")
+    ends = close.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+    held = write_table(texts.join(ends, "digest"), f"{folder}/texts")
+    compared = _with_both(close, held, "text").mapInPandas(_compared, "a binary, b binary")
+    return write_table(compared, f"{folder}/links")
+
+
+def similar_groups(texts: DataFrame, folder: str) -> DataFrame:
+    """``node`` and ``root`` for the digests of all distinct texts that are similar to another.
 
     All texts that share a key are held against two of them, not against each
-    other, so a key's candidates grow with its texts only.  One is the text
-    that meets most others over all its keys, such as the original of many
-    copies; the other is the first by digest.  Keys of two bands part large
-    families of half-similar texts, in which the closer pairs still meet.
+    other, so a key's candidates grow with its texts only.  At first these are
+    the text that meets most others over all its keys, such as the original of
+    many copies, and the first by digest.
+
+    A text may be similar to others of its key but to neither of those.  So
+    where a key's texts are in several groups, further passes hold them against
+    a text of the smallest group and one of any group, others for each key and
+    pass, until a pass links no more groups.
     """
-    signed = write_table(texts.mapInPandas(_signed, "digest binary, keys array<long>"), f"{folder}/keys")
+    signed = write_table(
+        texts.mapInPandas(_signed, "digest binary, keys array<long>, sketch binary"), f"{folder}/signed"
+    )
     keyed = signed.select("digest", F.explode("keys").alias("key"))
     counts = keyed.groupBy("key").agg(F.count("*").alias("texts")).filter("texts > 1")
     meeting = write_table(
         keyed.join(write_table(counts, f"{folder}/shared_keys"), "key"), f"{folder}/meeting"
     )
     meets = write_table(meeting.groupBy("digest").agg(F.sum("texts").alias("met")), f"{folder}/met")
+    sketches = write_table(signed.join(meets, "digest").select("digest", "sketch"), f"{folder}/sketches")
     leaders = (
         meeting.join(meets, "digest")
         .groupBy("key")
@@ -158,11 +197,42 @@ def links(texts: DataFrame, folder: str) -> DataFrame:
         .select(F.col("digest").alias("a"), F.explode(F.array("central", "first")).alias("b"))
         .filter("a != b")
     )
-    distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    alike = write_table(texts.join(meets.select("digest"), "digest"), f"{folder}/alike")
-    of = lambda side: alike.select(F.col("digest").alias(side), F.col("text").alias(f"text_{side}"))
-    candidates = write_table(distinct, f"{folder}/candidates")
-    return candidates.join(of("a"), "a").join(of("b"), "b").mapInPandas(_compared, "a binary, b binary")
+    links = _links(pairs, sketches, texts, f"{folder}/pass0")
+    roots, turn = connected(links, f"{folder}/groups0"), 0
+    while True:
+        turn += 1
+        found = _links(_between_groups(meeting, roots, turn, folder), sketches, texts, f"{folder}/pass{turn}")
+        if found.isEmpty():
+            return roots
+        links = links.union(found)
+        roots = connected(links, f"{folder}/groups{turn}")
+
+
+def _between_groups(meeting: DataFrame, roots: DataFrame, turn: int, folder: str) -> DataFrame:
+    """Pairs of texts that share a key but no group: each text with two of its key, drawn anew in each turn."""
+    members = write_table(
+        meeting.join(roots, F.col("digest") == F.col("node"), "left").select(
+            "key", "digest", F.coalesce("root", "digest").alias("root")
+        ),
+        f"{folder}/members{turn}",
+    )
+    drawn = lambda column: F.xxhash64("key", column, F.lit(turn))
+    member = F.struct(drawn("digest").alias("draw"), "digest")
+    groups = members.groupBy("key", "root").agg(F.count("*").alias("n"), F.min(member)["digest"].alias("digest"))
+    chosen = F.struct("digest", "root")
+    smallest = F.min(F.struct("n", drawn("root").alias("draw"), chosen.alias("text")))["text"]
+    anyone = F.min(F.struct(drawn("digest").alias("draw"), chosen.alias("text")))["text"]
+    leaders = (
+        groups.groupBy("key")
+        .agg(F.count("*").alias("groups"), F.array(smallest, anyone).alias("leaders"))
+        .filter("groups > 1")
+    )
+    return (
+        members.join(write_table(leaders, f"{folder}/leaders{turn}"), "key")
+        .select("root", F.col("digest").alias("a"), F.explode("leaders").alias("leader"))
+        .filter("root != leader.root")
+        .select("a", F.col("leader.digest").alias("b"))
+    )
 
 
 def group_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -184,7 +254,7 @@ def group_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFram
         .drop("copy"),
         f"{folder}/texts",
     )
-    roots = connected(write_table(links(texts, folder), f"{folder}/links"), f"{folder}/groups")
+    roots = similar_groups(texts, folder)
     keyed = packed(docs, carry, digest=digest)
     return keyed.join(roots, F.col("digest") == F.col("node"), "left").select(
         "row", F.coalesce("root", "digest").alias("group")

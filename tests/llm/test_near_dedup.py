@@ -45,8 +45,25 @@ def test_agreement_of_signatures_estimates_similarity():
         assert np.mean(x == y) == pytest.approx(_jaccard(a, b), abs=0.05)
 
 
-def test_groups_equal_those_of_all_pairs(spark):
-    texts = _near_copies()
+def _half_similar_family():
+    """Made-up copies of one text, most too far from it to be similar, some with a closer copy of their own."""
+    draw = random.Random(8)
+    original = [f"w{i}" for i in range(200)]
+    texts = [" ".join(original)]
+    for i in range(60):
+        changed = list(original)
+        for place in draw.sample(range(200), draw.choice([2, 9, 12, 15])):
+            changed[place] = f"new{i}"
+        texts.append(" ".join(changed))
+        if i % 2:
+            changed[draw.randrange(200)] = "other"
+            texts.append(" ".join(changed))
+    return texts
+
+
+@pytest.mark.parametrize("made_up", [_near_copies, _half_similar_family])
+def test_groups_equal_those_of_all_pairs(spark, made_up):
+    texts = made_up()
     group = list(range(len(texts)))
     for i, a in enumerate(texts):
         for j in range(i):
