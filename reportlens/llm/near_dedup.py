@@ -15,6 +15,7 @@ of 0.8 or more are linked, and linked texts form a group.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,10 @@ BANDS, ROWS = 24, 5
 #: Texts are compared if this share of their signatures agrees, four standard errors below SIMILARITY.
 AGREEMENT = 0.65
 DARTS_A_THROW = 8
+#: About so many texts of a key are held against as many others at a time.
+BLOCK = 256
+#: About so many pairs of texts are compared word by word at a time.
+PAIRS = 2000
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -120,9 +125,14 @@ def keys_and_sketch(text: str) -> tuple[np.ndarray | None, bytes | None]:
     return keys.view(np.int64), _mix(rows).astype(np.uint8).tobytes()
 
 
+def _weights(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of a text and how often each occurs."""
+    return np.unique(shingles(text), return_counts=True)
+
+
 def similarity(a: str, b: str) -> float:
     """Weighted Jaccard similarity of two texts' five-word shingles."""
-    (x, n), (y, m) = (np.unique(shingles(text), return_counts=True) for text in (a, b))
+    (x, n), (y, m) = map(_weights, (a, b))
     _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
     shared = np.minimum(n[i], m[j]).sum()
     return float(shared / max(n.sum() + m.sum() - shared, 1))
@@ -141,10 +151,23 @@ def _agreeing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pairs.loc[agree >= AGREEMENT, ["a", "b"]]
 
 
-def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pairs in batches:
-        alike = [similarity(a, b) >= SIMILARITY for a, b in zip(pairs["text_a"], pairs["text_b"])]
-        yield pairs.loc[alike, ["a", "b"]]
+def _compared(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
+    """The similar pairs; a text's shingles are laid out once for all texts it is held against."""
+    found, counts = zip(*map(_weights, texts["text"]))
+    numbers = np.unique(np.concatenate(found), return_inverse=True)[1]
+    numbers = np.split(numbers, np.cumsum([len(x) for x in found])[:-1])
+    held = {digest: (x, n, n.sum()) for digest, x, n in zip(texts["digest"], numbers, counts)}
+    laid, alike = np.zeros(sum(map(len, found)), np.int64), []
+    for a, others in pairs.groupby("a")["b"]:
+        x, n, size = held[a]
+        laid[x] = n
+        for b in others:
+            y, m, other_size = held[b]
+            shared = np.minimum(laid[y], m).sum()
+            if shared / (size + other_size - shared) >= SIMILARITY:
+                alike.append((a, b))
+        laid[x] = 0
+    return pd.DataFrame(alike, columns=["a", "b"])
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -153,29 +176,40 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b")
 
 
-def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose texts are similar, whichever way round and how often they come."""
-    distinct = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    agreeing = _with_both(distinct, sketches, "sketch").mapInPandas(_agreeing, "a binary, b binary")
+def _distinct(pairs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b``, whichever way round and how often they come."""
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _links(agreeing: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose texts are similar.
+
+    The pairs are dealt out by both ends, so that a text with many of them is
+    sent once for all those compared together.
+    """
     close = write_table(agreeing, f"{folder}/close")
-    ends = close.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-    held = write_table(texts.join(ends, "digest"), f"{folder}/texts")
-    compared = _with_both(close, held, "text").mapInPandas(_compared, "a binary, b binary")
+    side = max(1, ceil(sqrt(close.count() / PAIRS)))
+    part = lambda end: F.pmod(F.xxhash64(end), F.lit(side))
+    dealt = close.withColumn("part", part("a") * side + part("b"))
+    ends = dealt.select(F.col("part").alias("sent_to"), F.explode(F.array("a", "b")).alias("digest")).distinct()
+    compared = (
+        dealt.groupBy("part")
+        .cogroup(texts.join(ends, "digest").groupBy("sent_to"))
+        .applyInPandas(_compared, "a binary, b binary")
+    )
     return write_table(compared, f"{folder}/links")
 
 
 def similar_groups(texts: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``root`` for the digests of all distinct texts that are similar to another.
 
-    All texts that share a key are held against two of them, not against each
-    other, so a key's candidates grow with its texts only.  At first these are
-    the text that meets most others over all its keys, such as the original of
-    many copies, and the first by digest.
+    All texts that share a key are first held against two of them: the text
+    that meets most others over all its keys, such as the original of many
+    copies, and the first by digest.  This joins large groups at little cost.
 
     A text may be similar to others of its key but to neither of those.  So
-    where a key's texts are in several groups, further passes hold them against
-    a text of the smallest group and one of any group, others for each key and
-    pass, until a pass links no more groups.
+    where a key's texts are then in several groups, every two of them from
+    different groups are compared.
     """
     signed = write_table(
         texts.mapInPandas(_signed, "digest binary, keys array<long>, sketch binary"), f"{folder}/signed"
@@ -197,42 +231,87 @@ def similar_groups(texts: DataFrame, folder: str) -> DataFrame:
         .select(F.col("digest").alias("a"), F.explode(F.array("central", "first")).alias("b"))
         .filter("a != b")
     )
-    links = _links(pairs, sketches, texts, f"{folder}/pass0")
-    roots, turn = connected(links, f"{folder}/groups0"), 0
-    while True:
-        turn += 1
-        found = _links(_between_groups(meeting, roots, turn, folder), sketches, texts, f"{folder}/pass{turn}")
-        if found.isEmpty():
-            return roots
-        links = links.union(found)
-        roots = connected(links, f"{folder}/groups{turn}")
-
-
-def _between_groups(meeting: DataFrame, roots: DataFrame, turn: int, folder: str) -> DataFrame:
-    """Pairs of texts that share a key but no group: each text with two of its key, drawn anew in each turn."""
+    agreeing = _with_both(_distinct(pairs), sketches, "sketch").mapInPandas(_agreeing, "a binary, b binary")
+    links = _links(agreeing, texts, f"{folder}/leading")
+    roots = connected(links, f"{folder}/leading_groups")
+    between = _links(_distinct(_between_groups(meeting, roots, sketches, folder)), texts, f"{folder}/between")
+    if between.isEmpty():
+        return roots
+    return connected(links.union(between), f"{folder}/groups")
+
+
+def _whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of all batches, ordered by ``block``, cut so that no block is parted."""
+    rest = None
+    for batch in batches:
+        rows = pd.concat([rest, batch], ignore_index=True)
+        last = rows["block"] == rows["block"].iloc[-1]
+        yield rows[~last]
+        rest = rows[last]
+    if rest is not None:
+        yield rest
+
+
+def _agreeing_across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs of a text that ``asks`` and one that does not, in one block but not one group, whose signatures agree."""
+    for rows in _whole_blocks(batches):
+        if rows.empty:
+            continue
+        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
+        groups, digests = pd.factorize(rows["root"])[0], rows["digest"].to_numpy()
+        asks, block = rows["asks"].to_numpy(bool), rows["block"].to_numpy()
+        for members in np.split(np.arange(len(rows)), np.flatnonzero(block[1:] != block[:-1]) + 1):
+            a, b = members[asks[members]], members[~asks[members]]
+            agree = np.zeros((len(a), len(b)), np.uint8)
+            for x, y in zip(sketches[a].T, sketches[b].T):
+                agree += x[:, None] == y
+            i, j = np.nonzero((agree >= AGREEMENT * BANDS * ROWS) & (groups[a][:, None] != groups[b]))
+            yield pd.DataFrame({"a": digests[a[i]], "b": digests[b[j]]})
+
+
+def _between_groups(meeting: DataFrame, roots: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
+    """All pairs of texts that share a key but no group, and whose signatures agree.
+
+    Each text outside a key's largest group meets all texts of the key.  Both
+    sides are dealt into blocks, so that a crowded key is compared by many tasks
+    and only the pairs that agree become rows.
+    """
     members = write_table(
         meeting.join(roots, F.col("digest") == F.col("node"), "left").select(
             "key", "digest", F.coalesce("root", "digest").alias("root")
         ),
-        f"{folder}/members{turn}",
+        f"{folder}/members",
     )
-    drawn = lambda column: F.xxhash64("key", column, F.lit(turn))
-    member = F.struct(drawn("digest").alias("draw"), "digest")
-    groups = members.groupBy("key", "root").agg(F.count("*").alias("n"), F.min(member)["digest"].alias("digest"))
-    chosen = F.struct("digest", "root")
-    smallest = F.min(F.struct("n", drawn("root").alias("draw"), chosen.alias("text")))["text"]
-    anyone = F.min(F.struct(drawn("digest").alias("draw"), chosen.alias("text")))["text"]
-    leaders = (
+    groups = members.groupBy("key", "root").agg(F.count("*").alias("n"))
+    mixed = (
         groups.groupBy("key")
-        .agg(F.count("*").alias("groups"), F.array(smallest, anyone).alias("leaders"))
-        .filter("groups > 1")
+        .agg(F.sum("n").alias("texts"), F.max(F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"))
+        .filter("groups > 1 and texts > 2")  # two texts have been compared as each other's leaders
+        .select(
+            "key",
+            F.col("largest.root").alias("largest"),
+            F.ceil((F.col("texts") - F.col("largest.n")) / BLOCK).alias("asking"),
+            F.ceil(F.col("texts") / BLOCK).alias("asked"),
+        )
     )
-    return (
-        members.join(write_table(leaders, f"{folder}/leaders{turn}"), "key")
-        .select("root", F.col("digest").alias("a"), F.explode("leaders").alias("leader"))
-        .filter("root != leader.root")
-        .select("a", F.col("leader.digest").alias("b"))
+    place = lambda parts: F.pmod(F.xxhash64("digest"), F.col(parts))
+    every = lambda parts: F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
+    block = lambda i, j, asks: F.struct(F.xxhash64("key", i, j).alias("block"), F.lit(asks).alias("asks"))
+    asked = F.transform(every("asking"), lambda i: block(i, place("asked"), False))
+    asking = F.transform(every("asked"), lambda j: block(place("asking"), j, True))
+    dealt = (
+        members.join(write_table(mixed, f"{folder}/mixed"), "key")
+        .join(sketches, "digest")
+        .select(
+            "digest",
+            "root",
+            "sketch",
+            F.explode(F.when(F.col("root") == F.col("largest"), asked).otherwise(F.concat(asked, asking))).alias("to"),
+        )
+        .select("digest", "root", "sketch", "to.block", "to.asks")
     )
+    ordered = dealt.repartition("block").sortWithinPartitions("block")
+    return ordered.mapInPandas(_agreeing_across, "a binary, b binary")
 
 
 def group_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:

@@ -61,7 +61,21 @@ def _half_similar_family():
     return texts
 
 
-@pytest.mark.parametrize("made_up", [_near_copies, _half_similar_family])
+def _pairs_in_a_crowd():
+    """Made-up copies of a missing text, none similar but three pairs, which share nothing that the others lack."""
+    draw = random.Random(5)
+    texts = []
+    for i in range(300):
+        places = draw.sample(range(5, 195, 5), 4)
+        for copy in range(2 if i % 100 == 50 else 1):
+            words = [f"w{k}" for k in range(200)]
+            for place in places:
+                words[place] = f"new{i}-{copy}"
+            texts.append(" ".join(words))
+    return texts
+
+
+@pytest.mark.parametrize("made_up", [_near_copies, _half_similar_family, _pairs_in_a_crowd])
 def test_groups_equal_those_of_all_pairs(spark, made_up):
     texts = made_up()
     group = list(range(len(texts)))
