@@ -7,8 +7,8 @@ records that name it.
 
 The index sorts captures by their URL with the host reversed, packs them in
 compressed blocks and keeps a sparse directory of each block's first key.  A
-lookup searches the directory, then one block, and reads only the record's own
-range of the archive.
+lookup searches the directory, then the blocks that may hold the key, which is
+one unless captures repeat, and reads only the record's own range of the archive.
 """
 
 from __future__ import annotations
@@ -196,8 +196,15 @@ def look_up(pages: DataFrame, index: DataFrame) -> DataFrame:
     ``pages`` has ``page_id`` and ``url``.  A repeated page is looked up once
     and gives every record under its key.
     """
-    directory = sorted(row["first"].encode() for row in index.select("first").collect())
-    number = F.udf(lambda key: max(bisect_right(directory, key.encode()) - 1, 0), "int")
+    firsts = sorted({row["first"].encode() for row in index.select("first").collect()})
+
+    def places_of(key: str) -> list[int]:
+        """The blocks that begin with ``key``, numbered by their first key, and the one before them."""
+        last = bisect_right(firsts, key.encode()) - 1
+        return [n for n in (last - 1, last) if n >= 0 and (n == last or firsts[last] == key.encode())]
+
+    numbers = F.udf(places_of, "array<int>")
+    number = F.udf(lambda first: bisect_left(firsts, first.encode()), "int")
     wanted = pages.select(url_key(_clean(F.col("url")), F.col("page_id")).alias("key")).distinct()
 
     def find(keys: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
@@ -211,7 +218,7 @@ def look_up(pages: DataFrame, index: DataFrame) -> DataFrame:
         return pd.DataFrame(found, columns=["file", "start", "length"])
 
     places = (
-        wanted.withColumn("number", number("key"))
+        wanted.withColumn("number", F.explode(numbers("key")))
         .groupBy("number")
         .cogroup(index.withColumn("number", number("first")).groupBy("number"))
         .applyInPandas(find, "file string, start long, length long")

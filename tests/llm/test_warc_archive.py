@@ -45,6 +45,16 @@ def test_archives_give_every_page_back(spark, scratch, monkeypatch):
     assert warc_archive.look_up(strange, index).count() == 0
 
 
+def test_repeated_pages_come_back_from_every_block(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc_archive, "BLOCK_LINES", 40)
+    copies = {1: 30, 2: 130, 3: 1, None: 95, 4: 7}
+    rows = [(i, f"http://example.com/{i}", f"made up {i}", "-") for i, n in copies.items() for _ in range(n)]
+    pages = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    warc_archive.write_archives(pages, f"{scratch}/archives")
+    index = warc_archive.index_archives(spark, f"{scratch}/archives", f"{scratch}/index")
+    assert Counter(r["page_id"] for r in warc_archive.look_up(pages, index).collect()) == copies
+
+
 def test_no_pages(spark, scratch):
     pages = spark.createDataFrame([], SCHEMA)
     warc_archive.write_archives(pages, f"{scratch}/archives")
