@@ -19,7 +19,7 @@ def total(df, column: str = "n") -> int:
 def load(request):
     import os
 
-    from conftest import data_dir
+    from compare import data_dir
 
     base = f"{data_dir()}/{request.param}"
     if not os.path.exists(f"{base}/sighting_reports.parquet"):

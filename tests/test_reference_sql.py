@@ -5,8 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from compare import diff, duckdb_rows
-from conftest import data_dir
+from compare import data_dir, diff, duckdb_rows
 
 from reportlens.plans.catalog import JOBS
 from reportlens.plans.reference_sql import available, reference_sql

@@ -6,8 +6,7 @@ from collections import Counter
 from math import prod
 
 import pytest
-from compare import duckdb_rows
-from conftest import data_dir
+from compare import data_dir, duckdb_rows
 from pyspark.sql import functions as F
 
 from reportlens.operators.statistics import chi_square_tail
