@@ -169,7 +169,8 @@ def year_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy("year", "submitted")
         .agg(F.count("*").alias("n")),
         f"{run_dir(spark, 'year_completeness')}/counts",
-    ).withColumn("latest", F.max("submitted").over(Window.partitionBy(F.lit(0))))
+    )
+    counts = counts.withColumn("latest", counts.agg(F.max("submitted")).scalar())
     delay = F.col("submitted") - F.col("year")
     seen = F.sequence(F.greatest(delay - 1, F.lit(0)), F.col("latest") - 1 - F.col("year"))
     factors = (
