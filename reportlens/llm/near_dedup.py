@@ -7,9 +7,10 @@ belongs to one coordinate of the signature and the earliest keeps it, so two
 texts agree in a coordinate as often as their weighted sets overlap.  A text
 throws about ``k log k`` darts for ``k`` coordinates, however long it is.
 
-Texts that agree in a band of coordinates may be similar.  Their signatures are
-compared first, then the texts themselves word by word; those with a similarity
-of 0.8 or more are linked, and linked texts form a group.
+Texts that agree in a band of coordinates may be similar.  Those that meet
+another one get a longer signature.  These are compared first, then the texts
+themselves word by word; those with a similarity of 0.8 or more are linked, and
+linked texts form a group.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportlens.llm.components import connected
@@ -29,8 +30,10 @@ from reportlens.session import run_dir, write_table
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
-#: Texts are compared if this share of their signatures agrees, four standard errors below SIMILARITY.
-AGREEMENT = 0.65
+#: Coordinates of the longer signature, one byte each, and how many of them are compared first.
+LONG, BRIEF = 1024, 128
+#: Texts are compared if these shares of the first and of all coordinates agree, four standard errors below SIMILARITY.
+BRIEF_AGREEMENT, AGREEMENT = 0.66, 0.75
 DARTS_A_THROW = 8
 #: About so many texts of a key are held against as many others at a time.
 BLOCK = 256
@@ -109,20 +112,21 @@ def signature(elements: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     return found
 
 
-def keys_and_sketch(text: str) -> tuple[np.ndarray | None, bytes | None]:
-    """The keys under which a text meets others, and one byte for each coordinate of its signature.
-
-    There is a key for each band, then one for each two neighbouring bands.
-    """
+def band_keys(text: str) -> np.ndarray | None:
+    """The keys under which a text meets others, one for each band; None without words."""
     elements = shingles(text)
     if not len(elements):
-        return None, None
+        return None
     rows = signature(elements).view(np.uint64).reshape(BANDS, ROWS)
     keys = np.arange(BANDS, dtype=np.uint64)
     for k in range(ROWS):
         keys = _mix(keys * _BASE + rows[:, k])
-    keys = np.concatenate([keys, _mix(keys * _BASE + np.roll(keys, 1))])
-    return keys.view(np.int64), _mix(rows).astype(np.uint8).tobytes()
+    return keys.view(np.int64)
+
+
+def sketch(text: str) -> bytes:
+    """One byte for each coordinate of a text's longer signature."""
+    return _mix(signature(shingles(text), LONG).view(np.uint64)).astype(np.uint8).tobytes()
 
 
 def _weights(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -138,17 +142,21 @@ def similarity(a: str, b: str) -> float:
     return float(shared / max(n.sum() + m.sum() - shared, 1))
 
 
-def _signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for texts in batches:
-        found = [keys_and_sketch(text) for text in texts["text"]]
-        yield texts[["digest"]].assign(keys=[k for k, _ in found], sketch=[s for _, s in found])
+        yield texts[["digest"]].assign(keys=list(map(band_keys, texts["text"])))
+
+
+def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for texts in batches:
+        yield texts.assign(sketch=list(map(sketch, texts["text"])))
 
 
 def _agreeing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pairs in batches:
-        a, b = (np.frombuffer(b"".join(pairs[name]), np.uint8) for name in ("sketch_a", "sketch_b"))
-        agree = (a == b).reshape(len(pairs), BANDS * ROWS).mean(axis=1)
-        yield pairs.loc[agree >= AGREEMENT, ["a", "b"]]
+        a, b = (np.frombuffer(b"".join(pairs[name]), np.uint8) for name in ("brief_a", "brief_b"))
+        agree = (a == b).reshape(len(pairs), BRIEF).mean(axis=1)
+        yield pairs.loc[agree >= BRIEF_AGREEMENT, ["a", "b"]]
 
 
 def _compared(pairs: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
@@ -200,46 +208,68 @@ def _links(agreeing: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     return write_table(compared, f"{folder}/links")
 
 
-def similar_groups(texts: DataFrame, folder: str) -> DataFrame:
+def _meeting(docs: DataFrame, folder: str) -> DataFrame:
+    """``key`` and ``digest`` of all distinct texts that share a key with another one.
+
+    Copies of a text are no reason to meet: a key counts if the fingerprints of
+    its texts differ.
+    """
+    signed = write_table(docs.mapInPandas(_keyed, "digest binary, keys array<long>"), f"{folder}/keys")
+    keyed = signed.select("digest", F.explode("keys").alias("key"))
+    fingerprint = F.xxhash64("digest")
+    shared = keyed.groupBy("key").agg(F.min(fingerprint).alias("least"), F.max(fingerprint).alias("most"))
+    return write_table(
+        keyed.join(shared.filter("least != most").select("key"), "key").distinct(), f"{folder}/meeting"
+    )
+
+
+def similar_groups(docs: DataFrame, folder: str) -> DataFrame:
     """``node`` and ``root`` for the digests of all distinct texts that are similar to another.
 
-    All texts that share a key are first held against two of them: the text
-    that meets most others over all its keys, such as the original of many
-    copies, and the first by digest.  This joins large groups at little cost.
+    ``docs`` has ``digest`` and ``text``, copies included.  All texts that share a
+    key are first held against two of them: the text that meets most others over
+    all its keys, such as the original of many copies, and the first by digest.
+    This joins large groups at little cost.
 
     A text may be similar to others of its key but to neither of those.  So
     where a key's texts are then in several groups, every two of them from
     different groups are compared.
     """
-    signed = write_table(
-        texts.mapInPandas(_signed, "digest binary, keys array<long>, sketch binary"), f"{folder}/signed"
+    meeting = _meeting(docs, folder)
+    texts = write_table(
+        _first_copies(docs)
+        .join(meeting.select("digest").distinct(), "digest", "leftsemi")
+        .select("digest", "text")
+        .mapInPandas(_sketched, "digest binary, text string, sketch binary"),
+        f"{folder}/texts",
     )
-    keyed = signed.select("digest", F.explode("keys").alias("key"))
-    counts = keyed.groupBy("key").agg(F.count("*").alias("texts")).filter("texts > 1")
-    meeting = write_table(
-        keyed.join(write_table(counts, f"{folder}/shared_keys"), "key"), f"{folder}/meeting"
+    counts = meeting.groupBy("key").agg(F.count("*").alias("texts"))
+    meets = write_table(
+        meeting.join(counts, "key").groupBy("digest").agg(F.sum("texts").alias("met")), f"{folder}/met"
     )
-    meets = write_table(meeting.groupBy("digest").agg(F.sum("texts").alias("met")), f"{folder}/met")
-    sketches = write_table(signed.join(meets, "digest").select("digest", "sketch"), f"{folder}/sketches")
     leaders = (
         meeting.join(meets, "digest")
         .groupBy("key")
         .agg(F.max(F.struct("met", "digest"))["digest"].alias("central"), F.min("digest").alias("first"))
     )
-    pairs = (
-        meeting.join(write_table(leaders, f"{folder}/leaders"), "key")
-        .select(F.col("digest").alias("a"), F.explode(F.array("central", "first")).alias("b"))
-        .filter("a != b")
-    )
-    agreeing = _with_both(_distinct(pairs), sketches, "sketch").mapInPandas(_agreeing, "a binary, b binary")
+    led = meeting.join(write_table(leaders, f"{folder}/leaders"), "key")
+    pairs = led.select(F.col("digest").alias("a"), F.explode(F.array("central", "first")).alias("b")).filter("a != b")
+    briefs = texts.select("digest", F.substring("sketch", 1, BRIEF).alias("brief"))
+    agreeing = _with_both(_distinct(pairs), briefs, "brief").mapInPandas(_agreeing, "a binary, b binary")
     links = _links(agreeing, texts, f"{folder}/leading")
     roots = connected(links, f"{folder}/leading_groups")
-    between = _links(_distinct(_between_groups(meeting, roots, sketches, folder)), texts, f"{folder}/between")
+    between = _links(_distinct(_between_groups(meeting, roots, texts, folder)), texts, f"{folder}/between")
     if between.isEmpty():
         return roots
     return connected(links.union(between), f"{folder}/groups")
 
 
+def _first_copies(docs: DataFrame, *order: Column) -> DataFrame:
+    """One row for each ``digest``, the first by ``order``; tasks drop other copies before they send rows."""
+    copies = Window.partitionBy("digest").orderBy(*order or ("digest",))
+    return docs.withColumn("copy", F.row_number().over(copies)).filter("copy = 1").drop("copy")
+
+
 def _whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The rows of all batches, ordered by ``block``, cut so that no block is parted."""
     rest = None
@@ -253,28 +283,31 @@ def _whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _agreeing_across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of a text that ``asks`` and one that does not, in one block but not one group, whose signatures agree."""
+    """Pairs of a text that ``asks`` and one ``asked``, in one block but not one group, whose signatures agree."""
     for rows in _whole_blocks(batches):
         if rows.empty:
             continue
-        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
+        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), LONG)
         groups, digests = pd.factorize(rows["root"])[0], rows["digest"].to_numpy()
-        asks, block = rows["asks"].to_numpy(bool), rows["block"].to_numpy()
+        asks, asked, block = rows["asks"].to_numpy(bool), rows["asked"].to_numpy(bool), rows["block"].to_numpy()
         for members in np.split(np.arange(len(rows)), np.flatnonzero(block[1:] != block[:-1]) + 1):
-            a, b = members[asks[members]], members[~asks[members]]
+            a, b = members[asks[members]], members[asked[members]]
             agree = np.zeros((len(a), len(b)), np.uint8)
-            for x, y in zip(sketches[a].T, sketches[b].T):
+            for x, y in zip(sketches[a, :BRIEF].T, sketches[b, :BRIEF].T):
                 agree += x[:, None] == y
-            i, j = np.nonzero((agree >= AGREEMENT * BANDS * ROWS) & (groups[a][:, None] != groups[b]))
-            yield pd.DataFrame({"a": digests[a[i]], "b": digests[b[j]]})
+            i, j = np.nonzero((agree >= BRIEF_AGREEMENT * BRIEF) & (groups[a][:, None] != groups[b]))
+            for start in range(0, len(i), PAIRS):
+                x, y = a[i[start : start + PAIRS]], b[j[start : start + PAIRS]]
+                close = (sketches[x] == sketches[y]).mean(axis=1) >= AGREEMENT
+                yield pd.DataFrame({"a": digests[x[close]], "b": digests[y[close]]})
 
 
-def _between_groups(meeting: DataFrame, roots: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
-    """All pairs of texts that share a key but no group, and whose signatures agree.
+def _between_groups(meeting: DataFrame, roots: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """All pairs of texts that share a key but no group, and whose long signatures agree.
 
-    Each text outside a key's largest group meets all texts of the key.  Both
-    sides are dealt into blocks, so that a crowded key is compared by many tasks
-    and only the pairs that agree become rows.
+    Each text outside a key's largest group meets all texts of the key.  Most
+    keys fit into one block.  Both sides of a crowded one are dealt into several,
+    so that many tasks compare it and only the pairs that agree become rows.
     """
     members = write_table(
         meeting.join(roots, F.col("digest") == F.col("node"), "left").select(
@@ -291,60 +324,71 @@ def _between_groups(meeting: DataFrame, roots: DataFrame, sketches: DataFrame, f
             "key",
             F.col("largest.root").alias("largest"),
             F.ceil((F.col("texts") - F.col("largest.n")) / BLOCK).alias("asking"),
-            F.ceil(F.col("texts") / BLOCK).alias("asked"),
+            F.ceil(F.col("texts") / BLOCK).alias("all"),
         )
     )
     place = lambda parts: F.pmod(F.xxhash64("digest"), F.col(parts))
     every = lambda parts: F.sequence(F.lit(0).cast("long"), F.col(parts) - 1)
-    block = lambda i, j, asks: F.struct(F.xxhash64("key", i, j).alias("block"), F.lit(asks).alias("asks"))
-    asked = F.transform(every("asking"), lambda i: block(i, place("asked"), False))
-    asking = F.transform(every("asked"), lambda j: block(place("asking"), j, True))
+    block = lambda i, j, asks, asked: F.struct(
+        F.xxhash64("key", i, j).alias("block"), F.lit(asks).alias("asks"), F.lit(asked).alias("asked")
+    )
+    asks, zero = F.col("root") != F.col("largest"), F.lit(0).cast("long")
+    among_asking = F.transform(every("asking"), lambda i: block(i, place("all"), False, True))
+    among_all = F.transform(every("all"), lambda j: block(place("asking"), j, True, False))
+    to = (
+        F.when(F.col("all") == 1, F.array(block(zero, zero, asks, True)))
+        .when(asks, F.concat(among_asking, among_all))
+        .otherwise(among_asking)
+    )
     dealt = (
         members.join(write_table(mixed, f"{folder}/mixed"), "key")
-        .join(sketches, "digest")
-        .select(
-            "digest",
-            "root",
-            "sketch",
-            F.explode(F.when(F.col("root") == F.col("largest"), asked).otherwise(F.concat(asked, asking))).alias("to"),
-        )
-        .select("digest", "root", "sketch", "to.block", "to.asks")
+        .select("digest", "root", F.inline(to).alias("block", "asks", "asked"))
+        .join(texts.select("digest", "sketch"), "digest")
     )
     ordered = dealt.repartition("block").sortWithinPartitions("block")
     return ordered.mapInPandas(_agreeing_across, "a binary, b binary")
 
 
+def _with_digest(docs: DataFrame, carry: list[str] | None) -> DataFrame:
+    """Documents packed in ``row`` with the ``digest`` of their texts."""
+    return packed(docs, carry, digest=F.unhex(F.md5(F.coalesce("text", F.lit("")))))
+
+
+def _groups(docs: DataFrame) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select(F.unhex(F.md5(text)).alias("digest"), text.alias("text"))
+    return similar_groups(texts, run_dir(docs.sparkSession, "near_dedup"))
+
+
 def group_documents(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Documents packed in ``row`` with ``group``, a key that near and exact copies share.
 
     ``row`` holds the columns named in ``carry``, or all.  Exact copies are
-    folded before any comparison, so thousands of them cost no more than one
+    folded before texts are compared, so thousands of them cost no more than one
     text.  Null and empty texts are copies of each other; a text shorter than
     five words is one shingle.
     """
-    folder = run_dir(docs.sparkSession, "near_dedup")
-    text = F.coalesce("text", F.lit(""))
-    digest = F.unhex(F.md5(text))
-    copies = Window.partitionBy("digest").orderBy("digest")
-    texts = write_table(
-        docs.select(digest.alias("digest"), text.alias("text"))
-        .withColumn("copy", F.row_number().over(copies))
-        .filter("copy = 1")
-        .drop("copy"),
-        f"{folder}/texts",
-    )
-    roots = similar_groups(texts, folder)
-    keyed = packed(docs, carry, digest=digest)
-    return keyed.join(roots, F.col("digest") == F.col("node"), "left").select(
-        "row", F.coalesce("root", "digest").alias("group")
+    return (
+        _with_digest(docs, carry)
+        .join(_groups(docs), F.col("digest") == F.col("node"), "left")
+        .select("row", F.coalesce("root", "digest").alias("group"))
     )
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each group of copies, that with the smallest id, with the columns it came with."""
-    first = Window.partitionBy("group").orderBy(F.asc_nulls_last("row.doc_id"))
-    ranked = group_documents(docs).withColumn("place", F.row_number().over(first))
-    return ranked.filter("place = 1").select("row.*")
+    """One document of each group of copies, that with the smallest id, with the columns it came with.
+
+    Nulls come after all ids.  Which texts stay is decided without the texts.
+    """
+    known, order = F.col("row.doc_id").isNull(), F.asc_nulls_last("row.doc_id")
+    ids = _with_digest(docs, ["doc_id"]).groupBy("digest").agg(F.min(F.struct(known, "row.doc_id")).alias("id"))
+    stay = (
+        ids.join(_groups(docs), F.col("digest") == F.col("node"), "left")
+        .groupBy(F.coalesce("root", "digest"))
+        .agg(F.min(F.struct("id", "digest"))["digest"].alias("digest"))
+        .select("digest")
+    )
+    return _first_copies(_with_digest(docs, None), order).join(stay, "digest", "leftsemi").select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
