@@ -42,6 +42,7 @@ PAIRS = 2000
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_LARGEST = np.iinfo(np.int64).max
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -238,9 +239,9 @@ def similar_groups(docs: DataFrame, folder: str) -> DataFrame:
     meeting = _meeting(docs, folder)
     texts = write_table(
         _first_copies(docs)
-        .join(meeting.select("digest").distinct(), "digest", "leftsemi")
-        .select("digest", "text")
-        .mapInPandas(_sketched, "digest binary, text string, sketch binary"),
+        .join(meeting.groupBy("digest").agg(F.collect_list("key").alias("keys")), "digest")
+        .select("digest", "text", "keys")
+        .mapInPandas(_sketched, "digest binary, text string, keys array<long>, sketch binary"),
         f"{folder}/texts",
     )
     counts = meeting.groupBy("key").agg(F.count("*").alias("texts"))
@@ -258,7 +259,7 @@ def similar_groups(docs: DataFrame, folder: str) -> DataFrame:
     agreeing = _with_both(_distinct(pairs), briefs, "brief").mapInPandas(_agreeing, "a binary, b binary")
     links = _links(agreeing, texts, f"{folder}/leading")
     roots = connected(links, f"{folder}/leading_groups")
-    between = _links(_distinct(_between_groups(meeting, roots, texts, folder)), texts, f"{folder}/between")
+    between = _links(_between_groups(meeting, roots, texts, folder), texts, f"{folder}/between")
     if between.isEmpty():
         return roots
     return connected(links.union(between), f"{folder}/groups")
@@ -282,24 +283,41 @@ def _whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rest
 
 
+def _least_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least key that each row of ``a`` shares with that of ``b``; unused places hold the largest integer."""
+    shared = (a[:, :, None] == b[:, None, :]).any(axis=2)
+    return np.where(shared, a, _LARGEST).min(axis=1)
+
+
 def _agreeing_across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of a text that ``asks`` and one ``asked``, in one block but not one group, whose signatures agree."""
+    """Pairs of a text that ``asks`` and one ``asked``, in one block but not one group, whose signatures agree.
+
+    Two texts that share several keys are a pair under the least of them only,
+    and once if both are outside their key's largest group.
+    """
     for rows in _whole_blocks(batches):
         if rows.empty:
             continue
         sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), LONG)
-        groups, digests = pd.factorize(rows["root"])[0], rows["digest"].to_numpy()
-        asks, asked, block = rows["asks"].to_numpy(bool), rows["asked"].to_numpy(bool), rows["block"].to_numpy()
+        keys = np.full((len(rows), BANDS), _LARGEST)
+        keys[np.arange(BANDS) < rows["keys"].map(len).to_numpy()[:, None]] = np.concatenate(rows["keys"].to_numpy())
+        digests, key, block, asks, asked, outside = (
+            rows[name].to_numpy() for name in ("digest", "key", "block", "asks", "asked", "outside")
+        )
+        groups, order = pd.factorize(rows["root"])[0], np.unique(digests, return_inverse=True)[1]
         for members in np.split(np.arange(len(rows)), np.flatnonzero(block[1:] != block[:-1]) + 1):
             a, b = members[asks[members]], members[asked[members]]
             agree = np.zeros((len(a), len(b)), np.uint8)
             for x, y in zip(sketches[a, :BRIEF].T, sketches[b, :BRIEF].T):
                 agree += x[:, None] == y
-            i, j = np.nonzero((agree >= BRIEF_AGREEMENT * BRIEF) & (groups[a][:, None] != groups[b]))
+            once = ~outside[b] | (order[a][:, None] < order[b])
+            i, j = np.nonzero((agree >= BRIEF_AGREEMENT * BRIEF) & (groups[a][:, None] != groups[b]) & once)
             for start in range(0, len(i), PAIRS):
                 x, y = a[i[start : start + PAIRS]], b[j[start : start + PAIRS]]
                 close = (sketches[x] == sketches[y]).mean(axis=1) >= AGREEMENT
-                yield pd.DataFrame({"a": digests[x[close]], "b": digests[y[close]]})
+                x, y = x[close], y[close]
+                here = _least_shared(keys[x], keys[y]) == key[x]
+                yield pd.DataFrame({"a": digests[x[here]], "b": digests[y[here]]})
 
 
 def _between_groups(meeting: DataFrame, roots: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
@@ -342,8 +360,8 @@ def _between_groups(meeting: DataFrame, roots: DataFrame, texts: DataFrame, fold
     )
     dealt = (
         members.join(write_table(mixed, f"{folder}/mixed"), "key")
-        .select("digest", "root", F.inline(to).alias("block", "asks", "asked"))
-        .join(texts.select("digest", "sketch"), "digest")
+        .select("digest", "root", "key", asks.alias("outside"), F.inline(to).alias("block", "asks", "asked"))
+        .join(texts.select("digest", "keys", "sketch"), "digest")
     )
     ordered = dealt.repartition("block").sortWithinPartitions("block")
     return ordered.mapInPandas(_agreeing_across, "a binary, b binary")
