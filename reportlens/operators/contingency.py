@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportlens.functions import percent_1dp, ratio_percent
@@ -53,7 +53,7 @@ def crosstab_wide(
             for i, (lab, _) in enumerate(labels)
         ]
     if not require_value:
-        return df.groupBy(row).agg(*aggs)
+        return df.groupBy(row).agg(*aggs) if aggs else df.select(row).distinct()
     w = F.lit(1) if weight is None else F.col(weight)
     seen = F.coalesce(F.sum(F.when(F.col(column).isNotNull(), w)), F.lit(0)).alias("_seen")
     return df.groupBy(row).agg(*aggs, seen).where(F.col("_seen") > 0).drop("_seen")
@@ -73,7 +73,7 @@ def wide_to_long(
             F.struct(F.lit(lab).alias(column), F.lit(ordn).cast("int").alias("ordinal"), F.col(f"_c{i}").alias("n"))
             for i, (lab, ordn) in enumerate(labels)
         ]
-    )
+    ).cast(f"array<struct<`{column}`: string, ordinal: int, n: bigint>>")  # gives no labels a type too
     long = wide.select(row, F.inline(cells))
     if absent_label == "null":
         # Null a label's cells when it occurs for no row; the window holds one
@@ -98,12 +98,10 @@ def crosstab_long(
     Cells are 0 when the pair does not occur.  With ``absent_label='null'`` a
     label that occurs for no row at all gets null in every cell (it was added
     by the label list, not observed); with ``'zero'`` it stays 0.  Values of
-    ``column`` outside the list are not output.  With ``weight``, ``df`` is a
+    ``column`` outside the list are not output; an empty list gives an empty
+    table.  With ``weight``, ``df`` is a
     table of counts and each row counts ``weight`` times.
     """
-    if not labels:
-        schema = f"{row} string, {column} string, n bigint"
-        return SparkSession.active().createDataFrame([], schema)
     wide = crosstab_wide(df, row, column, labels, weight)
     return wide_to_long(wide, row, column, labels, absent_label, with_ordinal)
 

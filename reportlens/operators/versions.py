@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reportlens.session import write_table
+
 
 def latest_versions(df: DataFrame, key: str = "report_id", order: str = "ingested_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` (rows tied on both are identical)."""
@@ -114,3 +116,46 @@ def newest_values(records: DataFrame, fields: list[str], key: str, order: list[s
         F.max(F.when(F.col(field).isNotNull(), F.struct(*order, field)))[field].alias(field) for field in fields
     ]
     return records.groupBy(key).agg(*newest)
+
+
+def versions_as_of(
+    moments: DataFrame,
+    versions: DataFrame,
+    at: str,
+    partitions: int,
+    folder: str,
+    key: str = "report_id",
+    order: str = "ingested_at",
+) -> DataFrame:
+    """Each row of ``moments`` with ``version``, the newest version of its ``key`` that had arrived by ``at``.
+
+    ``version`` is a struct of the columns of ``versions``, null if none had
+    arrived yet.  Both tables are sorted into one sequence and range-split, so a
+    report with most of the rows spans many parts.  Within a part the newest
+    version so far is carried along; a part begins with the newest one of the
+    parts before it, from a table of one row per part written like the split
+    rows below ``folder``.
+    """
+    arrived = versions.select(
+        key, F.col(order).alias("_at"), F.lit(0).alias("_asks"), F.struct(*versions.columns).alias("version")
+    )
+    asked = moments.select(
+        key, F.col(at).alias("_at"), F.lit(1).alias("_asks"), F.struct(*moments.columns).alias("moment")
+    )
+    sequence = arrived.unionByName(asked, allowMissingColumns=True)
+    split = write_table(range_split(sequence, partitions, key, "_at"), f"{folder}/sequence")
+    so_far = Window.partitionBy("_part").orderBy(key, "_at", "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    newest = F.max(F.when(F.col("_asks") == 0, F.struct(key, "_at", "version")))["version"]
+    parts = split.groupBy("_part").agg(newest.alias("_last"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = write_table(
+        parts.select("_part", F.last("_last", ignorenulls=True).over(earlier).alias("_before")), f"{folder}/parts"
+    )
+    found = (
+        split.withColumn("version", F.last("version", ignorenulls=True).over(so_far))
+        .where("_asks = 1")
+        .join(before, "_part")
+        .withColumn("version", F.coalesce("version", "_before"))
+    )
+    own = F.when(F.col(f"version.{key}") == F.col(key), F.col("version"))
+    return found.select("moment.*", own.alias("version"))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportlens.plans import cleaning, crosstabs, distributions, hypotheses, profiles, report, studies
+from reportlens.plans import cleaning, crosstabs, distributions, hypotheses, profiles, report, studies, trends
 from reportlens.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -23,6 +23,7 @@ JOBS: dict[str, Job] = {
     "backfilled_reports": cleaning.backfilled_reports,
     "report_revisions": cleaning.report_revisions,
     "revision_field_counts": cleaning.revision_field_counts,
+    "followup_answers": cleaning.followup_answers,
     # profiling and audits
     "stage_shapes": profiles.stage_shapes,
     "schema_profile": profiles.schema_profile,
@@ -91,6 +92,9 @@ JOBS: dict[str, Job] = {
     "media_report_lags": studies.media_report_lags,
     "year_completeness": studies.year_completeness,
     "class_terms": studies.class_terms,
+    "report_waves": trends.report_waves,
+    "era_breaks": trends.era_breaks,
+    "place_spread": trends.place_spread,
     # the whole report
     "full_report": report.full_report,
     # streaming

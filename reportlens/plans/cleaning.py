@@ -8,7 +8,9 @@ rather than from the whole lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportlens.functions import repair_year
@@ -221,3 +223,42 @@ def revision_field_counts(spark: SparkSession, base_dir: str, output: str | None
         F.coalesce(F.col("n_versions_changed"), F.lit(0)).alias("n_versions_changed"),
         F.coalesce(F.col("n_reports"), F.lit(0)).alias("n_reports"),
     )
+
+
+FORM_FIELDS = ("month", "report_class", "season", "state", "year")
+
+
+def followup_answers(
+    spark: SparkSession, base_dir: str, output: str | None = None, partitions: int | None = None
+) -> DataFrame:
+    """For every follow-up form, which gaps it closes and which values it contradicts in the version it answered.
+
+    A form answers the newest version of its report, of any type, that had
+    arrived when the form was received; without one both lists are empty.  Years
+    are repaired before they are compared, other fields taken as written.
+    """
+    st = Stages(spark, base_dir)
+    year = repair_year(F.col("year"), st.preset.min_valid_year, st.preset.max_valid_year)
+    forms = st.tables.followups().select("report_id", "received_at", *FORM_FIELDS).withColumn("year", year)
+    versions = st.raw().select("report_id", "ingested_at", *FORM_FIELDS).withColumn("year", year)
+    answered = vs.versions_as_of(
+        forms.dropDuplicates(["report_id", "received_at"]),
+        versions,
+        "received_at",
+        partitions or int(spark.conf.get("spark.sql.shuffle.partitions")),
+        output or run_dir(spark, "followup_answers"),
+    )
+
+    def fields(test: Callable[[Column, Column], Column]) -> Column:
+        told = F.col("version").isNotNull()
+        return F.array_compact(
+            F.array(*[F.when(told & test(F.col(f"version.{c}"), F.col(c)), F.lit(c)) for c in FORM_FIELDS])
+        )
+
+    return answered.select(
+        "report_id",
+        "received_at",
+        F.col("version.ingested_at").alias("version_ingested_at"),
+        fields(lambda old, new: old.isNull() & new.isNotNull()).alias("filled_fields"),
+        fields(lambda old, new: old != new).alias("changed_fields"),
+    )

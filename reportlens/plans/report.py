@@ -1,6 +1,6 @@
 """The complete report of one load: cleaning, profiling, contingency, temporal and hypothesis results.
 
-The raw table is scanned twice: once for the single-pass audit and once to
+The raw table is read for the audit, the null profile and its categories, and once to
 write the typed stage's analysis columns (no narrative text) as a Parquet table
 below the shared folder.  Every analysis then reads that narrow table, so
 the repairs run once and a lost executor re-reads files instead of

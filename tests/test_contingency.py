@@ -6,6 +6,7 @@ from pyspark.sql import Row
 
 from reportlens.operators import contingency as ct
 from reportlens.operators import frequencies as fq
+from reportlens.plans import crosstabs
 
 
 def test_crosstab_fixed_columns(spark):
@@ -111,3 +112,17 @@ def test_state_month_crosstab_zero_fills_exact_months(spark, scratch):
     assert len(got) == 24
     assert got[("Ohio", "May")] == (5, 1) and got[("Utah", "December")] == (12, 1)
     assert sum(n for _, n in got.values()) == 2
+
+
+def test_crosstabs_without_labels_are_empty(spark, sf_tiny, scratch):
+    for table in ("sighting_reports", "label_orders"):
+        rows = spark.read.parquet(f"{sf_tiny}/{table}.parquet")
+        (rows.limit(0) if table == "label_orders" else rows).write.parquet(f"{scratch}/{table}.parquet")
+    for job in (
+        crosstabs.season_class_crosstab,
+        crosstabs.state_month_crosstab,
+        crosstabs.top_state_season_crosstab,
+        crosstabs.state_season_crosstab,
+    ):
+        found = job(spark, scratch)
+        assert found.columns == job(spark, sf_tiny).columns and found.count() == 0
