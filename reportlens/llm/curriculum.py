@@ -21,6 +21,8 @@ from reportlens.session import run_dir, write_table
 
 CELLS = 1024
 MAX_REPEATS = 3
+#: In how many steps a source's plan says how many of its words have been read.
+STEPS = 64
 #: Weights at equal steps of the run; the mean of each schedule is its source's weight.
 SCHEDULES = ([1.5, 1.0, 0.5], [2.0, 2.0, 2.0], [1.5, 3.0, 4.5])
 
@@ -100,6 +102,14 @@ def _streams(cells: DataFrame) -> DataFrame:
     )
 
 
+def _progress(stream: Column) -> Column:
+    """How many words a source has given when a reader has passed 0, 1 ... STEPS equal parts of its cells."""
+    last = lambda step: F.try_element_at(F.filter(stream, lambda c: c["cell"] < step * (CELLS // STEPS)), F.lit(-1))
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(STEPS)), lambda step: F.coalesce(last(step)["passed"] + last(step)["words"], F.lit(0))
+    )
+
+
 def plan_mix(
     sizes: DataFrame, assign: Callable[[DataFrame], DataFrame] = cycled_schedules
 ) -> DataFrame:
@@ -116,8 +126,9 @@ def plan_mix(
     coarse = keyed.groupBy("key", F.floor(F.col("cell") / CELLS).alias("cell")).agg(
         F.sum("size").alias("words")
     )
-    named = _streams(coarse).withColumn(
-        "source", F.when(F.col("key") != "", F.expr("substring(key, 2)"))
+    streams = write_table(_streams(coarse), f"{run_dir(sizes.sparkSession, 'curriculum')}/streams")
+    named = streams.select(
+        "key", "source_size", F.when(F.col("key") != "", F.expr("substring(key, 2)")).alias("source")
     )
     weighted = (
         assign(named)
@@ -128,6 +139,7 @@ def plan_mix(
     reached = F.filter("stream", lambda cell: cell["passed"] <= F.col("rest"))
     sources = (
         _targets(weighted)
+        .join(streams.select("key", "stream", _progress(F.col("stream")).alias("progress")), "key")
         .withColumn("passes", passes)
         .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
         .withColumn("cut", F.try_element_at(reached, F.lit(-1)))
@@ -158,8 +170,11 @@ def _repeats() -> Column:
 
 
 def _due(turn: Column) -> Column:
-    """The training position of a document in the given pass over its source."""
-    read = (turn + F.col("cell") / (CELLS * CELLS)) * F.col("source_size")
+    """The training position of a document in the given pass over its source, by the words read before it."""
+    part = F.col("cell") / (CELLS * CELLS // STEPS)
+    step = F.floor(part).cast("int")
+    before, after = F.get("progress", step), F.get("progress", step + 1)
+    read = turn * F.col("source_size") + before + (part - step) * (after - before)
     share = F.least(F.try_divide(read, F.col("target")), F.lit(1.0))
     return training_position(F.col("schedule"), F.col("demand"), share)
 
@@ -173,6 +188,18 @@ def _sized(docs: DataFrame) -> DataFrame:
     )
 
 
+def _in_order(keyed: DataFrame, plan: DataFrame) -> DataFrame:
+    """``row`` and ``position`` of all copies that the mix reads, range-sorted by position.
+
+    ``keyed`` has the documents packed in ``row`` with their ``key`` and ``cell``.
+    """
+    turns = F.filter(F.sequence(F.lit(1), F.lit(MAX_REPEATS)), lambda turn: turn <= _repeats())
+    read = keyed.join(plan, "key").select(
+        "row", F.explode(F.transform(turns, lambda turn: _due(turn - 1))).alias("position")
+    )
+    return read.repartitionByRange("position").sortWithinPartitions("position")
+
+
 def mix_documents(
     docs: DataFrame, assign: Callable[[DataFrame], DataFrame] = cycled_schedules
 ) -> DataFrame:
@@ -186,39 +213,33 @@ def mix_documents(
     folder = run_dir(docs.sparkSession, "curriculum")
     sizes = write_table(_sized(docs), f"{folder}/sizes")
     plan = write_table(plan_mix(sizes, assign), f"{folder}/plan")
-    keyed = packed(
-        docs, key=_key(docs["source"]), cell=_cell(docs["doc_id"], docs["text"])
-    ).join(plan, "key")
-    turns = F.sequence(F.lit(1), F.lit(MAX_REPEATS))
-    read = keyed.select(
-        "row",
-        F.explode(
-            F.transform(
-                F.filter(turns, lambda turn: turn <= _repeats()), lambda turn: _due(turn - 1)
-            )
-        ).alias("position"),
-    )
-    return read.repartitionByRange("position").sortWithinPartitions("position").select("row.*")
+    keyed = packed(docs, key=_key(docs["source"]), cell=_cell(docs["doc_id"], docs["text"]))
+    return _in_order(keyed, plan).select("row.*")
 
 
 def document_shares(spark: SparkSession, folder: str) -> DataFrame:
     """For every document of ``documents`` the words the mix takes and when it is first due.
 
-    Repeats count.  ``position`` is null for documents the mix leaves out.
+    The mix is written without the texts, and ``taken`` counts the copies found
+    in it.  ``position`` is null for documents the mix leaves out.
     """
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
     written = run_dir(spark, "curriculum")
-    sizes = write_table(_sized(docs), f"{written}/sizes")
-    plan = write_table(plan_mix(sizes), f"{written}/plan").drop("source")
+    docs = _sized(spark.read.parquet(f"{folder}/documents.parquet"))
+    sizes = write_table(docs.withColumn("number", F.monotonically_increasing_id()), f"{written}/sizes")
+    plan = write_table(plan_mix(sizes), f"{written}/plan")
+    keyed = packed(sizes, ["number"], key=_key(F.col("source")), cell=F.col("cell"))
+    mixed = write_table(_in_order(keyed, plan).select("row.number", "position"), f"{written}/mix")
+    copies = mixed.groupBy("number").agg(F.count("*").alias("copies"), F.min("position").alias("position"))
     return (
         sizes.withColumn("key", _key(F.col("source")))
-        .join(plan, "key")
+        .join(plan.select("key", "source_size", "target"), "key")
+        .join(copies, "number", "left")
         .select(
             "doc_id",
             "size",
             "source_size",
             "target",
-            (_repeats() * F.col("size")).alias("taken"),
-            F.when(_repeats() > 0, _due(F.lit(0))).alias("position"),
+            (F.coalesce("copies", F.lit(0)) * F.col("size")).alias("taken"),
+            "position",
         )
     )

@@ -107,6 +107,29 @@ def test_mix_meets_the_targets(spark):
     assert all(abs(taken[s] - targets[s]) <= 7 for s in sources), (taken, targets)
 
 
+def test_shares_of_written_documents(spark, odd_docs, tmp_path):
+    """Sizes, targets and takings of all rows against plain Python; positions against the words counted."""
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = curriculum.document_shares(spark, str(tmp_path)).collect()
+    docs = odd_docs.collect()
+    sizes = Counter((r["doc_id"], len(_words(r["text"]))) for r in docs)
+    assert Counter((r["doc_id"], r["size"]) for r in found) == sizes
+    total = Counter()
+    for r in docs:
+        total[r["source"]] += len(_words(r["text"]))
+    sources = sorted(total, key=lambda x: (x is None, x or ""))
+    weights = {s: k % 3 + 1 for k, s in enumerate(sources)}
+    low, high = 0.0, 1e9
+    for _ in range(200):
+        level = (low + high) / 2
+        dealt = sum(min(3 * total[s], level * weights[s]) for s in sources)
+        low, high = (level, high) if dealt < sum(total.values()) else (low, level)
+    targets = sorted((total[s], min(3 * total[s], level * weights[s])) for s in sources)
+    assert sorted({(r["source_size"], r["target"]) for r in found}) == [(n, pytest.approx(t)) for n, t in targets]
+    assert all(r["taken"] in [k * r["size"] for k in range(4)] for r in found)
+    assert all((r["position"] is not None and 0 <= r["position"] <= 1) or r["taken"] == 0 for r in found)
+
+
 def test_training_position_inverts_the_integral(spark):
     from pyspark.sql import functions as F
 
