@@ -52,6 +52,24 @@ class ChunkCache(dict):
         return self.encode(first) + b"".join(map(self.__getitem__, rest))
 
 
+class FrequentChunks(ChunkCache):
+    """A cache that holds only chunks met before, as most distinct ones never come again.
+
+    ``met`` has a flag for each value of a short hash; a clash merely keeps a chunk too early.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 300_000):
+        super().__init__(encode, limit)
+        self.met = bytearray(1 << 22)
+
+    def __missing__(self, chunk: str) -> bytes:
+        place = hash(chunk) % len(self.met)
+        if self.met[place]:
+            return super().__missing__(chunk)
+        self.met[place] = 1
+        return self.encode(f" {chunk}")
+
+
 _KEPT: dict[str, ChunkCache] = {}
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from reportlens.llm.bpe import PATTERN, ChunkCache, kept_by_worker, merge
+from reportlens.llm.bpe import PATTERN, ChunkCache, FrequentChunks, kept_by_worker, merge
 
 ROWS_A_BATCH = 500
 
@@ -49,7 +49,7 @@ def encoder(ranks: dict[bytes, int]) -> ChunkCache:
         found = [i for piece in PATTERN.findall(text) for i in ids(piece.encode())]
         return pack(f"<{len(found)}I", *found)
 
-    return ChunkCache(encode)
+    return FrequentChunks(encode)
 
 
 def _with_bytes(
