@@ -58,7 +58,7 @@ class FrequentChunks(ChunkCache):
     ``met`` has a flag for each value of a short hash; a clash merely keeps a chunk too early.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 300_000):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 500_000):
         super().__init__(encode, limit)
         self.met = bytearray(1 << 22)
 
