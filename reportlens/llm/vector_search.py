@@ -47,7 +47,7 @@ def build(points: np.ndarray, rows: np.ndarray) -> Node:
 
 
 class Search:
-    """The nearest ``count`` distinct vectors of a shard for a block of queries.
+    """The nearest ``count`` distinct vectors of a shard for a block of queries, ties to the earlier row.
 
     A branch is skipped when it lies farther than the worst neighbour found so
     far, that distance divided by ``relax``.  1 keeps the search exact; more
@@ -77,7 +77,7 @@ class Search:
         """Keeps the best of what the queries ``who`` have and the given rows."""
         scores = np.hstack([self.scores[who], self.queries[who] @ self.points[rows].T])
         found = np.hstack([self.found[who], np.broadcast_to(rows, (len(who), len(rows)))])
-        best = np.argsort(-scores, axis=1, kind="stable")[:, : self.scores.shape[1]]
+        best = np.lexsort((found, -scores))[:, : self.scores.shape[1]]
         self.scores[who] = np.take_along_axis(scores, best, 1)
         self.found[who] = np.take_along_axis(found, best, 1)
 
@@ -101,8 +101,10 @@ class Search:
         distances = self._distances(node, who)
         for branch, gap in ((node.inner, distances - node.radius), (node.outer, node.radius - distances)):
             worst = np.maximum(self.scores[who, -1], self.bound[who])
-            beyond = np.sqrt(np.maximum(self.sizes[who] + self.reach - 2 * worst, 0)) / self.relax
-            self._visit(branch, who[gap <= beyond * (1 + 1e-9) + 1e-9])
+            lengths = self.sizes[who] + self.reach
+            # The slack covers rounding, so that rows as near as the worst neighbour are still compared.
+            beyond = np.sqrt(np.maximum(lengths - 2 * worst, 0) + 1e-12 * lengths) / self.relax
+            self._visit(branch, who[gap <= beyond])
 
 
 def usable(vector: Column) -> Column:
@@ -139,12 +141,14 @@ def nearest(
         if asked.empty or stored.empty:
             return pd.DataFrame(columns=names)
         stored = stored.sort_values("vec_id")
-        vectors, copy_of = np.unique(
-            np.stack(stored["embedding"]).astype(np.float64), axis=0, return_inverse=True
-        )
         ids = stored["vec_id"].to_numpy().astype(np.int64)
-        order = np.argsort(copy_of.ravel(), kind="stable")
-        starts = np.searchsorted(copy_of.ravel()[order], np.arange(len(vectors) + 1))
+        rows = np.stack(stored["embedding"]).astype(np.float64)
+        _, first, copy_of = np.unique(rows, axis=0, return_index=True, return_inverse=True)
+        # Distinct vectors in the order of their smallest ids, which decide ties.
+        by_id = np.argsort(first)
+        vectors, copy_of = rows[first[by_id]], np.argsort(by_id)[copy_of.ravel()]
+        order = np.argsort(copy_of, kind="stable")
+        starts = np.searchsorted(copy_of[order], np.arange(len(vectors) + 1))
         questions = np.stack(asked["embedding"]).astype(np.float64)
         result = []
         for own, question, found in zip(

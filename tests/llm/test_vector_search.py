@@ -39,6 +39,18 @@ def test_exact_search_finds_all_neighbours_in_order(spark, monkeypatch):
         assert [s for _, s in near] == pytest.approx([-s for s, _ in best], rel=1e-14)
 
 
+def test_ties_go_to_the_smaller_id(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 500)
+    points = np.random.default_rng(2).integers(-1, 2, (2000, 12)).astype(np.float64)
+    table = spark.createDataFrame([(i, p.tolist(), 0) for i, p in enumerate(points)], SCHEMA)
+    found = vector_search.nearest(table.filter("vec_id % 20 = 0"), table).collect()
+    expected = set()
+    for q in range(0, 2000, 20):
+        best = sorted((-s, i) for i, s in enumerate((points @ points[q]).tolist()) if i != q)[:20]
+        expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1) if points[q].any()}
+    assert {tuple(r) for r in found} == expected
+
+
 def test_relaxed_search_keeps_most_neighbours():
     points, _ = _vectors()
     vectors = np.unique(points.astype(np.float64), axis=0)
