@@ -9,6 +9,8 @@ The index sorts captures by their URL with the host reversed, packs them in
 compressed blocks and keeps a sparse directory of each block's first key.  A
 lookup searches the directory, then the blocks that may hold the key, which is
 one unless captures repeat, and reads only the record's own range of the archive.
+Archives are indexed by reading them piece by piece, so URLs may be of any length
+and no task holds a whole archive.
 """
 
 from __future__ import annotations
@@ -19,11 +21,13 @@ import zlib
 from base64 import b32encode
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from contextlib import contextmanager
 from hashlib import sha1
+from itertools import batched, chain
 from math import ceil
 
 import pandas as pd
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -31,7 +35,10 @@ from pyspark.sql.types import StringType
 from reportlens.session import run_dir, write_table
 
 END = "\r\n\r\n"
+#: What a revisit record has in common with the one it names.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_A_FILE = 2_000
+READ_BYTES = 1 << 20
 BLOCK_LINES = 3_000
 MAX_BLOCKS = 50_000
 RECORD = (
@@ -97,7 +104,10 @@ def write_archives(pages: DataFrame, path: str, date: str = "2000-01-01T00:00:00
         F.col("url"),
         F.lit("\r\nWARC-Payload-Digest: sha1:"),
         _base32(F.col("digest")),
-        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), "stored", F.lit(">"))).otherwise(""),
+        F.when(
+            revisit,
+            F.concat(F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: <urn:page:"), "stored", F.lit(">")),
+        ).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block).cast("string"),
         F.lit(END),
@@ -136,24 +146,47 @@ def read_record(record: bytes) -> tuple:
     return _page(fields["WARC-Record-ID"]), size, digest, kind, _page(fields.get("WARC-Refers-To"))
 
 
+@contextmanager
+def _opened(file: str) -> Iterator[NativeFile]:
+    store, name = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", file))
+    with store.open_input_file(name) as archive:
+        yield archive
+
+
+def _records(archive: NativeFile) -> Iterator[tuple[dict[str, str], int, int]]:
+    """Named fields, start and length of each record; reads on until a header is whole, however long."""
+    at, start, held, size = 0, 0, b"", archive.size()
+    while at < size:
+        wanted = READ_BYTES
+        while held.find(b"\r\n\r\n", at - start) < 0:
+            if start == at and len(held) == size - at:
+                raise ValueError(f"no record at byte {at}")
+            start, held, wanted = at, archive.read_at(min(wanted, size - at), at), 2 * wanted
+        end = held.index(b"\r\n\r\n", at - start) + 4
+        fields, header = _header(held[at - start : end])
+        length = header + int(fields["Content-Length"])
+        yield fields, at, length
+        at += length + len(END)
+
+
 def _captures(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in files:
-        for path, content in zip(batch["path"], batch["content"]):
-            at, rows = 0, []
-            while at < len(content):
-                fields, start = _header(content[at : at + (1 << 20)])
-                length = start + int(fields["Content-Length"])
-                rows.append((fields["WARC-Target-URI"], _page(fields["WARC-Record-ID"]), path, at, length))
-                at += length + len(END)
-            yield pd.DataFrame(rows, columns=["url", "page_id", "file", "start", "length"])
+    names = ["url", "page_id", "file", "start", "length"]
+    for path in chain.from_iterable(batch["path"] for batch in files):
+        with _opened(path) as archive:
+            found = (
+                (fields["WARC-Target-URI"], _page(fields["WARC-Record-ID"]), path, start, length)
+                for fields, start, length in _records(archive)
+            )
+            for rows in batched(found, BLOCK_LINES):
+                yield pd.DataFrame(rows, columns=names).astype({"page_id": "Int64"})
 
 
 def _packed(batches: Iterator[pd.DataFrame], lines: int) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for at in range(0, len(batch), lines):
-            block = batch.iloc[at : at + lines]
-            text = json.dumps([block[name].tolist() for name in ("key", "file", "start", "length")])
-            yield pd.DataFrame({"first": [block["key"].iloc[0]], "block": [zlib.compress(text.encode())]})
+    names = ["key", "file", "start", "length"]
+    captures = chain.from_iterable(zip(*(batch[name].tolist() for name in names)) for batch in batches)
+    for block in batched(captures, lines):
+        text = json.dumps(list(zip(*block)))
+        yield pd.DataFrame({"first": [block[0][0]], "block": [zlib.compress(text.encode())]})
 
 
 def index_archives(spark: SparkSession, archives: str, path: str) -> DataFrame:
@@ -162,7 +195,7 @@ def index_archives(spark: SparkSession, archives: str, path: str) -> DataFrame:
     Blocks grow with the archives, so that the directory of first keys keeps
     to about MAX_BLOCKS entries.
     """
-    files = spark.read.format("binaryFile").load(archives).select("path", "content")
+    files = spark.read.format("binaryFile").load(archives).select("path")
     captures = write_table(
         files.mapInPandas(_captures, "url string, page_id long, file string, start long, length long"),
         f"{path}/captures",
@@ -175,8 +208,7 @@ def index_archives(spark: SparkSession, archives: str, path: str) -> DataFrame:
 
 
 def _ranges(file: str, ranges: pd.DataFrame) -> Iterator[bytes]:
-    store, name = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", file))
-    with store.open_input_file(name) as archive:
+    with _opened(file) as archive:
         for start, length in zip(ranges["start"], ranges["length"]):
             yield archive.read_at(int(length), int(start))
 

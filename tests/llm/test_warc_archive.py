@@ -55,6 +55,18 @@ def test_repeated_pages_come_back_from_every_block(spark, scratch, monkeypatch):
     assert Counter(r["page_id"] for r in warc_archive.look_up(pages, index).collect()) == copies
 
 
+def test_very_long_urls_come_back(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc_archive, "READ_BYTES", 100)
+    urls = ["http://a.example/" + "x" * n for n in (0, 70, 2_000_000, 3, 90)]
+    pages = spark.createDataFrame([(i, url, "same", "-") for i, url in enumerate(urls)], SCHEMA).coalesce(1)
+    warc_archive.write_archives(pages, f"{scratch}/archives")
+    index = warc_archive.index_archives(spark, f"{scratch}/archives", f"{scratch}/index")
+    found = {r["page_id"]: (r["record_type"], r["refers_to"]) for r in warc_archive.look_up(pages, index).collect()}
+    assert found == {4: ("response", None)} | dict.fromkeys(range(4), ("revisit", 4))
+    revisits = spark.read.text(f"{scratch}/archives").filter("value like 'WARC-Profile: %'")
+    assert revisits.count() == 4
+
+
 def test_no_pages(spark, scratch):
     pages = spark.createDataFrame([], SCHEMA)
     warc_archive.write_archives(pages, f"{scratch}/archives")
