@@ -47,27 +47,28 @@ def write_shards(
     0 without gaps, and ``shard``.  ``doc_id`` and the shard count decide the
     shard; rows without an id share one.  Texts that are equal spread like any
     others.  Buckets are cut by a hash of the record, so only exact repeats of
-    a whole row must share one.  A second run with the same seed gives the same
-    order.
+    a whole row must share one, and a task holds one bucket at a time.  The same
+    rows and seed give the same order, whatever the number of shuffle partitions.
     """
     total = docs.agg(F.sum(record_size(F.col("text")))).first()[0] or 0
     buckets = max(1, ceil(total / shards / bucket_bytes))
     key = F.col("doc_id")
-    placed = packed(
-        docs,
-        shard=shard_of(key, shards, seed),
-        bucket=F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), key, F.col("text")), F.lit(buckets)),
-    )
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), key, F.col("text")), F.lit(buckets))
+    placed = packed(docs, bucket=(shard_of(key, shards, seed) * buckets + bucket).cast("int"))
+    shard = F.floor(F.col("bucket") / buckets).cast("int").alias("shard")
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        placed.groupBy("shard", "bucket")
+        placed.groupBy("bucket")
         .count()
-        .select("shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+        .select("bucket", shard, "count")
+        .select("bucket", "shard", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     )
+    # Spark draws the order from the seed and the partition's number, which here is the bucket's.
     order = F.shuffle(F.sort_array(F.collect_list("row")), F.lit(seed))
-    shuffled = placed.groupBy("shard", "bucket").agg(order.alias("records"))
+    by_bucket = placed.repartitionById(shards * buckets, F.col("bucket"))
+    shuffled = by_bucket.groupBy("bucket").agg(order.alias("records"))
     records = (
-        shuffled.join(starts, ["shard", "bucket"])
+        shuffled.join(starts, "bucket")
         .select("shard", "start", F.posexplode("records").alias("place", "row"))
         .select("row", (F.col("start") + F.col("place")).alias("slot"), "shard")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import pytest
 
@@ -60,6 +61,31 @@ def test_shards_hold_every_record_in_a_gapless_order(odd_docs, tmp_path):
     assert sorted(map(key, rows)) == sorted(map(key, again.collect()))
 
 
+def test_shard_order_does_not_depend_on_shuffle_partitions(odd_docs, tmp_path):
+    spark = odd_docs.sparkSession
+    before, orders = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (3, 8):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            written = sharding.write_shards(odd_docs, str(tmp_path / str(partitions)), 3, seed=1, bucket_bytes=4000)
+            orders.append(sorted((r["shard"], r["slot"], str(r["row"])) for r in written.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert orders[0] == orders[1]
+
+
+def test_listed_shards_tell_each_record(odd_docs, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = sharding.shard_documents(odd_docs.sparkSession, str(tmp_path)).collect()
+    texts = [(r["doc_id"], r["text"]) for r in odd_docs.collect()]
+    expected = Counter(
+        (i, len((t or "").encode()) + 16, None if t is None else crc32(t.encode())) for i, t in texts
+    )
+    assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in found) == expected
+    assert all(r["law"] == "key" and 0 <= r["shard"] < 40 and r["grown_shard"] in (r["shard"], 40) for r in found)
+    assert len({(r["doc_id"], r["shard"], r["grown_shard"]) for r in found}) == len({i for i, _ in texts})
+
+
 def test_one_more_shard_only_takes_records(spark):
     from pyspark.sql import functions as F
 
