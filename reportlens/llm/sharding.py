@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reportlens.llm.text import packed
-from reportlens.session import run_dir
+from reportlens.session import run_dir, write_table
 
 BUCKET_BYTES = 32 << 20
 RECORD_BYTES = 16
@@ -63,6 +63,8 @@ def write_shards(
         .select("bucket", shard, "count")
         .select("bucket", "shard", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     )
+    # Written, the table has a known size; Spark then joins it without moving the buckets once more.
+    starts = write_table(starts, f"{run_dir(docs.sparkSession, 'shards')}/starts")
     # Spark draws the order from the seed and the partition's number, which here is the bucket's.
     order = F.shuffle(F.sort_array(F.collect_list("row")), F.lit(seed))
     by_bucket = placed.repartitionById(shards * buckets, F.col("bucket"))
