@@ -19,6 +19,7 @@ JOBS: dict[str, Job] = {
     "current_reports": cleaning.current_reports,
     "duplicate_reports": cleaning.duplicate_reports,
     "quarantine_reports": cleaning.quarantine_reports,
+    "compact_clean_reports": cleaning.compact_clean_reports,
     "upsert_clean_reports": cleaning.upsert_clean_reports,
     "backfilled_reports": cleaning.backfilled_reports,
     "report_revisions": cleaning.report_revisions,
@@ -91,6 +92,7 @@ JOBS: dict[str, Job] = {
     "bear_report_correlation": studies.bear_report_correlation,
     "media_report_lags": studies.media_report_lags,
     "year_completeness": studies.year_completeness,
+    "class_a_odds": studies.class_a_odds,
     "class_terms": studies.class_terms,
     "report_waves": trends.report_waves,
     "era_breaks": trends.era_breaks,

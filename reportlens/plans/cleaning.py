@@ -123,12 +123,32 @@ def upsert_clean_reports(
         for i, (lo, hi) in enumerate(ingest_batches(raw, n_batches), 0 if done is None else done + 1):
             arrivals.commit(i, vs.latest_versions(raw.where(_in_window(lo, hi)).select(*arrivals.schema.names)))
     last = arrivals.committed()
-    current = vs.latest_versions(arrivals.every())
-    clean = cl.filter_cutoff_keep_null(cl.type_reports(current), "year", st.preset.year_cutoff)
+    clean = _clean_arrivals(arrivals, st.preset.year_cutoff)
     published = Snapshots(spark, f"{root}/clean", clean.schema)
     return published.read(last) if published.committed() == last else published.commit(last, clean)
 
 
+def _clean_arrivals(arrivals: Snapshots, cutoff: int) -> DataFrame:
+    return cl.filter_cutoff_keep_null(cl.type_reports(vs.latest_versions(arrivals.every())), "year", cutoff)
+
+
+def compact_clean_reports(
+    spark: SparkSession, base_dir: str, output: str | None = None, n_batches: int = 4
+) -> DataFrame:
+    """Merge what has arrived, fold all merged batches into one, and read the clean table from that.
+
+    The fold keeps each report's newest version, also one that fails the rules,
+    so later merges go on as if nothing had been folded.  ``output`` is the
+    folder of ``upsert_clean_reports``, which can be run on it before and after.
+    """
+    st = Stages(spark, base_dir)
+    root = output or run_dir(spark, "compact_clean_reports")
+    upsert_clean_reports(spark, base_dir, root, n_batches)
+    arrivals = Snapshots(spark, f"{root}/arrivals", st.raw().schema)
+    arrivals.compact(vs.latest_versions)
+    return _clean_arrivals(arrivals, st.preset.year_cutoff)
+
+
 # Fields that earlier versions and follow-up forms can complete, in ascending order.
 COMPLETED_FIELDS = ("month", "report_class", "season", "state", "year")
 

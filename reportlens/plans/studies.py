@@ -6,6 +6,8 @@ states or the calendar, and computes its statistics on that.
 
 from __future__ import annotations
 
+from math import exp
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from reportlens.functions import parse_submitted_date
 from reportlens.operators import statistics as stats
 from reportlens.operators import versions as vs
 from reportlens.operators.cleaning import type_reports
+from reportlens.operators.regression import log_odds
 from reportlens.plans.stages import Stages
 from reportlens.schema import CLASS_A, CLASS_B, MEDIA_TYPE, REPORT_TYPE
 from reportlens.session import run_dir, write_table
@@ -219,3 +222,37 @@ def class_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.where("word != ''").withColumn(
         "odds_ratio", odds("n_class_a", all_a) / odds("n_class_b", all_b)
     )
+
+
+def class_a_odds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How state, season and year each change the odds that a report is of class A, the others held equal.
+
+    One row per coefficient of a logistic regression: the intercept, every
+    state and season as written, and the year in decades from 2000.
+    """
+    feature = lambda term, level, x: F.struct(F.lit(term).alias("term"), level.alias("level"), x.alias("x"))
+    none, one = F.lit(""), F.lit(1.0)
+    cells = write_table(
+        Stages(spark, base_dir)
+        .current_clean()
+        .where(F.col("report_class").isin(CLASS_A, CLASS_B))
+        .where("state is not null and season is not null and year is not null")
+        .groupBy("state", "season", "year")
+        .agg(F.count_if(F.col("report_class") == CLASS_A).alias("hits"), F.count("*").alias("n"))
+        .select(
+            "hits",
+            "n",
+            F.array(
+                feature("intercept", none, one),
+                feature("state", F.col("state"), one),
+                feature("season", F.col("season"), one),
+                feature("year", none, (F.col("year") - 2000) / 10),
+            ).alias("features"),
+        ),
+        f"{run_dir(spark, 'class_a_odds')}/cells",
+    )
+    found = log_odds(cells, always=[("intercept", ""), ("year", "")])
+    return spark.createDataFrame(
+        [(term, level, n, exp(weight), error) for term, level, n, weight, error in found],
+        "term string, level string, n_reports bigint, odds_ratio double, std_error double",
+    )

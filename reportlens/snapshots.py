@@ -8,11 +8,16 @@ they never see a half-written table; a batch that is re-run after a failure
 writes a fresh attempt folder and commits again, which changes nothing for
 readers because merges are idempotent.  Nothing is ever overwritten or
 removed: an abandoned attempt stays where it was written.
+
+Tables that batches only add to gather many small folders.  ``compact`` writes
+their rows to one folder and records it as the stand-in for all batches up to
+then, which readers follow from that record on.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -20,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+COMMIT = "batch_id long, path string, compacted boolean"
+
 
 class Snapshots:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -33,7 +40,7 @@ class Snapshots:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("batch_id long, path string").json(f"{self.root}/_commits")
+            return self.spark.read.schema(COMMIT).json(f"{self.root}/_commits")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -51,7 +58,8 @@ class Snapshots:
     def read(self, batch_id: int) -> DataFrame:
         """The committed snapshot of ``batch_id`` (its latest committed attempt)."""
         log = self._log()
-        path = None if log is None else log.where(F.col("batch_id") == F.lit(batch_id)).agg(F.max("path")).first()[0]
+        own = (F.col("batch_id") == F.lit(batch_id)) & ~F.coalesce("compacted", F.lit(False))
+        path = None if log is None else log.where(own).agg(F.max("path")).first()[0]
         if path is None:
             raise ValueError(f"batch {batch_id} is not committed below {self.root}")
         return self.spark.read.schema(self.schema).parquet(path)
@@ -60,22 +68,49 @@ class Snapshots:
         batch_id = self.committed(before)
         return None if batch_id is None else self.read(batch_id)
 
-    def every(self) -> DataFrame:
-        """The rows of all committed batches together, for tables that batches only add to."""
+    def every(self, last: int | None = None) -> DataFrame:
+        """The rows of all committed batches together (up to ``last`` when given), for tables that batches only add to."""
         log = self._log()
-        attempts = [] if log is None else log.groupBy("batch_id").agg(F.max("path").alias("path")).collect()
-        if not attempts:
+        if log is not None and last is not None:
+            log = log.where(F.col("batch_id") <= F.lit(last))
+        whole = F.coalesce("compacted", F.lit(False)).alias("compacted")
+        newest = [] if log is None else log.groupBy("batch_id", whole).agg(F.max("path").alias("path")).collect()
+        upto = max((r["batch_id"] for r in newest if r["compacted"]), default=None)
+        paths = [
+            r["path"]
+            for r in newest
+            if upto is None or r["batch_id"] > upto or (r["batch_id"] == upto and r["compacted"])
+        ]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(a["path"] for a in attempts))
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def commit(self, batch_id: int, df: DataFrame) -> DataFrame:
-        """Write ``df`` as batch ``batch_id``, record the commit, and return the snapshot read back."""
+    def _write(self, batch_id: int, df: DataFrame, compacted: bool) -> DataFrame:
         folder = self._attempt_folder(batch_id)
         df.write.mode("errorifexists").parquet(folder)
-        record = self.spark.createDataFrame([(batch_id, folder)], "batch_id long, path string")
-        record.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        self._record(batch_id, folder, compacted)
         return self.spark.read.schema(self.schema).parquet(folder)
 
+    def _record(self, batch_id: int, folder: str, compacted: bool) -> None:
+        record = self.spark.createDataFrame([(batch_id, folder, compacted)], COMMIT)
+        record.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+
+    def commit(self, batch_id: int, df: DataFrame) -> DataFrame:
+        """Write ``df`` as batch ``batch_id``, record the commit, and return the snapshot read back."""
+        return self._write(batch_id, df, compacted=False)
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Let one folder with the merged rows of all committed batches stand in for them.
+
+        Readers of ``every`` switch over with the one record written at the end;
+        stopped before it, a compaction changes nothing and can be run again.
+        Batches committed meanwhile stay as they are.  ``merge`` may drop only
+        rows that readers drop as well, such as superseded versions.
+        """
+        last = self.committed()
+        if last is not None:
+            self._write(last, merge(self.every(last)).select(*self.schema.names), compacted=True)
+
     def final(self) -> DataFrame:
         """The newest committed snapshot, or an empty table with the schema."""
         latest = self.latest()

@@ -11,7 +11,11 @@ from reportlens.plans.catalog import JOBS
 from reportlens.plans.reference_sql import available, reference_sql
 
 # Jobs whose end state equals another job's reference result.
-SAME_AS = {"stream_clean_reports": "clean_reports", "stream_current_reports": "current_reports"}
+SAME_AS = {
+    "compact_clean_reports": "upsert_clean_reports",
+    "stream_clean_reports": "clean_reports",
+    "stream_current_reports": "current_reports",
+}
 
 
 def _cases():

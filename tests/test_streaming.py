@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from reportlens.operators.cleaning import clean_reports
 from reportlens.operators.versions import latest_versions
 from reportlens.snapshots import Snapshots
@@ -65,5 +67,25 @@ def test_current_versions_stream_matches_batch(spark, sf_tiny, scratch):
     assert sorted(map(tuple, latest_versions(got).collect())) == sorted(map(tuple, latest_versions(raw).collect()))
 
 
+@pytest.mark.parametrize(
+    "job,counts",
+    [
+        (jobs.stream_state_class_counts, jobs.state_class_counts),
+        (jobs.stream_ingest_day_counts, jobs.ingest_day_counts),
+    ],
+)
+def test_running_counts_go_on_after_a_restart(spark, sf_tiny, scratch, job, counts):
+    src = f"{sf_tiny}/sighting_reports.parquet"
+    landing = os.path.join(scratch, "sighting_reports.parquet")
+    os.makedirs(landing)
+    files = _split_into_files(spark, src, landing, 4)
+    root = os.path.join(scratch, "stream")
+    for upto in (2, 4, 4):
+        _arrive(landing, [f for f in files[:upto] if not os.path.exists(os.path.join(landing, f))])
+        found = job(spark, scratch, root)
+        arrived = spark.read.schema(RAW_SCHEMA).parquet(*(os.path.join(landing, f) for f in files[:upto]))
+        assert sorted(map(tuple, found.collect())) == sorted(map(tuple, counts(arrived).collect()))
+
+
 def test_exact_path_glob_matches_only_that_path():
     assert jobs.exact_path_glob("/data/x/sighting_reports.parquet") == "/data/x/sighting_reports.parque[t]"

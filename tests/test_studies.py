@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from math import prod
 
+import numpy as np
 import pytest
 from compare import data_dir, duckdb_rows
 from pyspark.sql import functions as F
@@ -82,3 +83,30 @@ def test_missing_columns_are_named(spark, sf_tiny, scratch):
     reports.drop("observed").write.csv(f"{scratch}/export", header=True)
     with pytest.raises(ValueError, match="Nearest Town"):
         read_source_export(spark, f"{scratch}/export")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_class_a_odds_maximise_the_penalised_likelihood(spark, folder):
+    base = f"{data_dir()}/{folder}"
+    columns, rows = duckdb_rows(base, reference_sql("upsert_clean_reports"))
+    reports = [dict(zip(columns, r)) for r in rows]
+    used = [
+        r
+        for r in reports
+        if r["report_class"] in ("Class A", "Class B") and None not in (r["state"], r["season"], r["year"])
+    ]
+    found = {(r["term"], r["level"]): r for r in studies.class_a_odds(spark, base).collect()}
+    terms = sorted(found)
+    assert set(terms) == {("intercept", ""), ("year", "")} | {(t, r[t]) for r in used for t in ("state", "season")}
+    x = np.zeros((len(used), len(terms)))
+    for row, r in zip(x, used):
+        for term in (("intercept", ""), ("state", r["state"]), ("season", r["season"])):
+            row[terms.index(term)] = 1
+    assert [found[t]["n_reports"] for t in terms] == [len(used) if t[1] == "" else x[:, i].sum() for i, t in enumerate(terms)]
+    x[:, terms.index(("year", ""))] = [(r["year"] - 2000) / 10 for r in used]
+    weights = np.log([found[t]["odds_ratio"] for t in terms])
+    share = 1 / (1 + np.exp(-x @ weights))
+    gradient = x.T @ ([r["report_class"] == "Class A" for r in used] - share) - weights
+    assert np.abs(gradient).max() < 1e-6
+    errors = np.sqrt(np.diag(np.linalg.inv((x.T * (share * (1 - share))) @ x + np.eye(len(terms)))))
+    assert [found[t]["std_error"] for t in terms] == pytest.approx(errors)

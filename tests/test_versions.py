@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reportlens.operators import versions as vs
-from reportlens.plans.cleaning import upsert_clean_reports
+from reportlens.plans.cleaning import compact_clean_reports, upsert_clean_reports
 from reportlens.schema import RAW_FIELDS, RAW_SCHEMA
 
 
@@ -61,6 +61,32 @@ def test_upsert_goes_on_with_what_arrived_since(spark, scratch):
     assert [r[0] for r in resumed] == [1, 2, 4, 5, 6, 7, 8, 20, 21, 22]
 
 
+def test_merges_go_on_after_compaction(spark, scratch, monkeypatch):
+    import os
+
+    import pytest
+
+    from reportlens.snapshots import Snapshots
+
+    base, out = os.path.join(scratch, "tables"), os.path.join(scratch, "upsert")
+    first = [version(i, i) for i in range(1, 9)] + [version(4, 9, "Media Article")]
+    later = [version(2, 10, year="1980"), version(30, 11)]
+    arrivals = Snapshots(spark, f"{out}/arrivals", RAW_SCHEMA)
+    found = lambda df: sorted(map(tuple, df.collect()))
+    for rows in (first, later):
+        spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/sighting_reports.parquet")
+        merged = found(upsert_clean_reports(spark, base, output=out, n_batches=3))
+        assert merged == found(upsert_clean_reports(spark, base))
+        versions = found(vs.latest_versions(arrivals.every()))
+        with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+            stopped.setattr(Snapshots, "_record", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+            arrivals.compact(vs.latest_versions)
+        assert found(vs.latest_versions(arrivals.every())) == versions
+        assert found(compact_clean_reports(spark, base, output=out)) == merged
+        assert found(arrivals.every()) == versions
+        assert len({os.path.dirname(f) for f in arrivals.every().inputFiles()}) == 1
+
+
 def revision_rows():
     """Made-up versions: one hot report with many revisions, copies, nulls and single-version reports."""
     rows = []
