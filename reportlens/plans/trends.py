@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -109,9 +108,8 @@ def squared_error(counts: list[int]) -> Fraction:
     return sum(n * n for n in counts) - Fraction(sum(counts) ** 2, len(counts))
 
 
-def _eras(years: pd.DataFrame) -> pd.DataFrame:
+def _eras(counts: list[int]) -> list[tuple]:
     """The rows of both partitions from the counts of all years."""
-    counts = [int(n) for n in years.sort_values("year")["n"]]
     rows = []
     for name, starts in (
         ("project", tuple(year - FIRST_YEAR for year in ERA_STARTS)),
@@ -122,7 +120,7 @@ def _eras(years: pd.DataFrame) -> pd.DataFrame:
         for era, (a, b) in enumerate(spans, 1):
             n = sum(counts[a:b])
             rows.append((name, era, FIRST_YEAR + a, FIRST_YEAR + b - 1, n, n / (b - a), error))
-    return pd.DataFrame(rows)
+    return rows
 
 
 def era_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,8 +132,8 @@ def era_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = Stages(spark, base_dir).current_clean().groupBy("year").agg(F.count("*").alias("n"))
     years = spark.range(FIRST_YEAR, LAST_YEAR + 1).withColumnRenamed("id", "year")
     every = years.join(counts, "year", "left").select("year", F.coalesce("n", F.lit(0)).alias("n"))
-    return every.groupBy().applyInPandas(
-        _eras,
+    return spark.createDataFrame(
+        _eras([r["n"] for r in every.orderBy("year").collect()]),
         "partition string, era int, first_year bigint, last_year bigint, "
         "n_reports bigint, mean_per_year double, squared_error double",
     )
