@@ -1,23 +1,28 @@
 """A class-based bigram language model for scoring documents.
 
-Words are assigned to classes by exchange clustering: each unit in turn moves
-to the class that makes the class bigrams of the corpus most likely.  A token's
-probability is that of its class after the previous token's class, times that
-of the word within its class.
-
-The units clustered are the most frequent words, and groups of the other words
-by their last letters, so every word has a class and the clustering has a fixed
-size.  Words are lower-cased in A-Z only; each text ends with an end token,
-which also stands before its first word.
+Every word of the training texts belongs to a class.  A token's probability is
+that of its class after the class of the previous token, times that of the word
+within its class.  Classes are found by exchange clustering, which moves words
+to the class that makes the class bigrams of the corpus most likely:
+
+1. The CORE most frequent words are exchanged one by one until no move helps.
+2. The words held in memory (the FREQUENT most frequent ones) move to their best
+   class by the classes that stand before and after them.
+3. All other words move to their best class by the classes that stand before
+   them.  As context for the next token they share one state of their own, so a
+   scan of the texts needs no more than the words in memory.
+
+Spark counts the neighbours of each word by class, and tasks move the words.
+Words are lower-cased in A-Z only; each text ends with an end token, which also
+stands before its first word.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
-from zlib import crc32
+from itertools import accumulate, repeat
 
 import numpy as np
 import pandas as pd
@@ -27,10 +32,10 @@ from pyspark.sql import functions as F
 from reportlens.session import run_dir, write_table
 
 END = b""
-WORD_UNITS = 768
-ENDING_UNITS = 256
-UNITS = WORD_UNITS + ENDING_UNITS
+CORE = 512
 CLASSES = 48
+#: What can stand next to a token: a word of one of the classes, or a word that is not in memory.
+STATES = CLASSES + 1
 PASSES = 6
 #: So many of the most frequent words are looked up in memory, all others by a join.
 FREQUENT = 100_000
@@ -54,15 +59,31 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(counts.items(), columns=["word", "n"])
 
 
-def _ending(word: bytes) -> int:
-    """The unit of a word that has none of its own: a hash of its last three bytes."""
-    return WORD_UNITS + crc32(word[-3:]) % ENDING_UNITS
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A few hundred texts at a time, so that the numbers of their tokens stay small."""
+    for batch in batches:
+        for start in range(0, len(batch), 256):
+            yield batch.iloc[start : start + 256]
+
+
+def _numbered(texts: pd.Series, index: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The numbers of all tokens after a first end token, each text's token count, and the words without number.
+
+    Those words get the number ``len(index)``.
+    """
+    numbers, rare = [np.zeros(1, np.int64)], []
+    for text in texts:
+        found = tokens(text)
+        at = np.fromiter(map(index.get, found, repeat(len(index))), np.int64, len(found))
+        rare += [found[i] for i in np.flatnonzero(at == len(index))]
+        numbers.append(at)
+    return np.concatenate(numbers), np.fromiter(map(len, numbers[1:]), np.int64), rare
 
 
 def cluster(pairs: np.ndarray, classes: int = CLASSES, passes: int = PASSES) -> np.ndarray:
-    """A class for each unit, from how often unit ``i`` is followed by unit ``j``.
+    """A class for each word, from how often word ``i`` is followed by word ``j``.
 
-    Starts with units dealt out by frequency and exchanges them until no move
+    Starts with words dealt out by frequency and exchanges them until no move
     raises the likelihood of the class bigrams, or ``passes`` are over.
     """
     weight = lambda n: n * np.log(np.maximum(n, 1))
@@ -104,25 +125,118 @@ def cluster(pairs: np.ndarray, classes: int = CLASSES, passes: int = PASSES) ->
     return of
 
 
+def _core_pairs(texts: DataFrame, index: dict[bytes, int]) -> np.ndarray:
+    """How often each core word follows each other one; the last row and column stand for all other words."""
+    width = CORE + 1
+    shared = texts.sparkSession.sparkContext.broadcast({word: i for word, i in index.items() if i < CORE})
+
+    def followed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        core, pairs = shared.value, np.zeros(width * width, np.int64)
+        for batch in _slices(batches):
+            at, _, _ = _numbered(batch["text"], core)
+            at[at == len(core)] = CORE
+            np.add.at(pairs, at[:-1] * width + at[1:], 1)
+        seen = np.flatnonzero(pairs)
+        yield pd.DataFrame({"pair": seen, "n": pairs[seen]})
+
+    counted = texts.select("text").mapInPandas(followed, "pair long, n long")
+    summed = counted.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = np.zeros(width * width)
+    pairs[summed["pair"].to_numpy(int)] = summed["n"]
+    return pairs.reshape(width, width)
+
+
+def _neighbours(
+    texts: DataFrame, index: dict[bytes, int], states: np.ndarray, units: np.ndarray, others: bool
+) -> DataFrame:
+    """Counts the states next to each unit, and with ``others`` those before each word not in ``index``.
+
+    ``states`` and ``units`` hold the state and the unit of each numbered word.
+    Returns ``unit`` (-1 for a word without number), ``word`` (empty for a
+    unit), ``n`` and ``seen``: each neighbouring state, plus STATES where it
+    follows, plus 2 * STATES times its count.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((index, np.append(states, CLASSES), units))
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index, states, units = shared.value
+        # One row more takes the words without number, which are counted by themselves.
+        row = np.append(units, units.max() + 1) * 2 * STATES
+        counts = np.zeros(row[-1] + 2 * STATES, np.int64)
+        before: Counter[tuple[bytes, int]] = Counter()
+
+        def words() -> pd.DataFrame:
+            found = pd.DataFrame(before.keys(), columns=["word", "state"])
+            return found.assign(unit=-1, n=list(before.values()))[["unit", "word", "state", "n"]]
+
+        for batch in _slices(batches):
+            at, _, rare = _numbered(batch["text"], index)
+            state = states[at]
+            np.add.at(counts, row[at[1:]] + state[:-1], 1)
+            np.add.at(counts, row[at[:-1]] + STATES + state[1:], 1)
+            if others:
+                before.update(zip(rare, state[:-1][at[1:] == len(index)].tolist()))
+                if len(before) > WORDS_IN_MEMORY:
+                    yield words()
+                    before.clear()
+        if before:
+            yield words()
+        seen = np.flatnonzero(counts[: row[-1]])
+        yield pd.DataFrame({"unit": seen // (2 * STATES), "word": b"", "state": seen % (2 * STATES), "n": counts[seen]})
+
+    return (
+        texts.select("text")
+        .mapInPandas(counted, "unit int, word binary, state int, n long")
+        .repartition("unit", "word")
+        .groupBy("unit", "word", "state")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("unit", "word")
+        .agg(F.sum("n").alias("n"), F.collect_list(F.col("n") * 2 * STATES + F.col("state")).alias("seen"))
+    )
+
+
+def _moved(neighbours: DataFrame, table: np.ndarray) -> DataFrame:
+    """Adds to each row of ``neighbours`` the class whose words have the likeliest neighbours.
+
+    ``table`` counts how often each state follows each other one.  To first
+    order, the likelihood of the class bigrams rises by just this sum of logs
+    when a word joins a class.
+    """
+    share = table.sum(axis=0) + table.sum(axis=1) + 1
+    share /= share.sum()
+    likely = lambda counts: np.log((counts + SMOOTHING * share) / (counts.sum(axis=1, keepdims=True) + SMOOTHING))
+    weights = np.vstack([likely(table.T[:CLASSES]).T, likely(table[:CLASSES]).T])
+
+    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                seen = np.concatenate(batch["seen"].to_list())
+                profile = np.zeros((len(batch), 2 * STATES))
+                profile[np.repeat(np.arange(len(batch)), batch["seen"].map(len)), seen % (2 * STATES)] = seen // (2 * STATES)
+                yield batch.assign(**{"class": np.argmax(profile @ weights, axis=1)})
+
+    return neighbours.mapInPandas(best, "unit int, word binary, n long, seen array<long>, class int")
+
+
 @dataclass
 class Model:
-    """What scoring needs: classes, their transitions, and the most frequent words' counts.
+    """What scoring needs besides the table of words that are not in memory.
 
-    ``spread`` has, per class, log10 of its tokens plus its distinct words plus
-    one for all unseen words.
+    ``index`` numbers the words in memory; ``counts`` and ``classes`` follow
+    those numbers.  ``transitions`` has log10 of a class after a state,
+    ``spread`` per class log10 of its tokens plus its distinct words plus one
+    for all unseen words, and ``unseen`` log10 of an unseen word after a state.
     """
 
-    units: dict[bytes, int]
-    frequent: dict[bytes, int]
+    index: dict[bytes, int]
+    counts: np.ndarray
     classes: np.ndarray
     transitions: np.ndarray
     spread: np.ndarray
+    unseen: np.ndarray
     train_tokens: int
     distinct_words: int
 
-    def unit(self, word: bytes) -> int:
-        return self.units[word] if word in self.units else _ending(word)
-
 
 def _least_frequent(words: DataFrame) -> float:
     """A count that at most FREQUENT words reach, from numbers of words by the logarithm of their count."""
@@ -133,100 +247,132 @@ def _least_frequent(words: DataFrame) -> float:
 
 
 def train(texts: DataFrame, folder: str) -> tuple[Model, DataFrame]:
-    """The model of all ``texts``, and the table ``word``, ``n`` of all their tokens.
+    """The model of all ``texts``, and ``word``, ``n``, ``class`` of the words it does not hold in memory.
 
     Only tables of bounded size reach the driver: the FREQUENT most frequent
-    words, and counts by unit.
+    words with their classes, and counts by class or by pairs of core words.
     """
     counted = texts.select("text").mapInPandas(_counted, "word binary, n long")
     words = write_table(counted.groupBy("word").agg(F.sum("n").alias("n")), f"{folder}/words")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    top = words.filter(F.col("n") >= _least_frequent(words)).collect()
-    frequent = {bytes(row["word"]): row["n"] for row in sorted(top, key=lambda r: (-r["n"], r["word"]))}
-    own = [END, *(word for word in frequent if word != END)][:WORD_UNITS]
-    units = {word: i for i, word in enumerate(own)}
-    unit = lambda word: units[word] if word in units else _ending(word)
+    top = words.filter((F.col("n") >= _least_frequent(words)) | (F.length("word") == 0)).collect()
+    held = {bytes(row["word"]): row["n"] for row in sorted(top, key=lambda r: (-r["n"], r["word"]))}
+    held = {END: 0} | held
+    index = {word: i for i, word in enumerate(held)}
+
+    pairs = _core_pairs(texts, index)
+    core = cluster(pairs[:CORE, :CORE], CLASSES)
+    member = np.eye(STATES)[np.append(core, CLASSES)]
+    classes = np.full(len(index), CLASSES)
+    classes[:CORE] = core[: len(index)]
+    near = _neighbours(texts, index, classes, np.arange(len(index)), others=False)
+    for row in _moved(near.filter(F.col("unit") >= CORE), member.T @ pairs @ member).select("unit", "class").collect():
+        classes[row["unit"]] = row["class"]
+
+    near = write_table(_neighbours(texts, index, classes, classes, others=True), f"{folder}/neighbours")
+    table = np.zeros((STATES, STATES))
+    for row in near.filter(F.col("unit") >= 0).collect():
+        for n, state in (divmod(seen, 2 * STATES) for seen in row["seen"]):
+            table[(state, row["unit"]) if state < STATES else (row["unit"], state - STATES)] = n
+    rare = write_table(_moved(near.filter(F.col("unit") < 0), table).drop("unit"), f"{folder}/classes")
+
+    follows = table[:, :CLASSES].copy()
+    seen = rare.select("class", F.explode("seen").alias("seen")).groupBy("class", (F.col("seen") % (2 * STATES)).alias("state"))
+    for row in seen.agg(F.sum(F.floor(F.col("seen") / (2 * STATES))).alias("n")).collect():
+        follows[row["state"], row["class"]] += row["n"]
+    distinct = np.bincount(classes, minlength=CLASSES)
+    for row in rare.groupBy("class").count().collect():
+        distinct[row["class"]] += row["count"]
+    sizes = follows.sum(axis=0)
+    overall = (sizes + 1) / (sizes.sum() + CLASSES)
+    smoothed = (follows + SMOOTHING * overall) / (follows.sum(axis=1, keepdims=True) + SMOOTHING)
+    spread = sizes + distinct + 1
+    model = Model(
+        index,
+        np.fromiter(held.values(), np.int64),
+        classes,
+        np.log10(smoothed),
+        np.log10(spread),
+        np.log10((smoothed / spread).sum(axis=1)),
+        total["n"],
+        total["v"],
+    )
+    return model, rare.drop("seen")
 
-    def followed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pairs = np.zeros(UNITS * UNITS, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                at = np.fromiter(map(unit, [END, *tokens(text)]), np.int64)
-                np.add.at(pairs, at[:-1] * UNITS + at[1:], 1)
-        seen = np.flatnonzero(pairs)
-        yield pd.DataFrame({"pair": seen, "n": pairs[seen]})
 
-    def by_unit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"unit": batch["word"].map(unit)})
+def _scored(shared) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Sums each text's logs, with words that are not in memory taken as unseen and listed."""
 
-    bigrams = texts.select("text").mapInPandas(followed, "pair long, n long")
-    summed = bigrams.groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.zeros(UNITS * UNITS)
-    pairs[summed["pair"].to_numpy(int)] = summed["n"]
-    pairs = pairs.reshape(UNITS, UNITS)
-    distinct = np.zeros(UNITS)
-    for row in words.select("word").mapInPandas(by_unit, "unit int").groupBy("unit").count().collect():
-        distinct[row["unit"]] = row["count"]
-    classes = cluster(pairs)
-    member = np.eye(CLASSES)[classes]
-    table, sizes = member.T @ pairs @ member, pairs.sum(axis=0) @ member
-    overall = (sizes + 1) / (sizes.sum() + CLASSES)
-    smoothed = (table + SMOOTHING * overall) / (table.sum(axis=1, keepdims=True) + SMOOTHING)
-    spread = np.log10(sizes + distinct @ member + 1)
-    return Model(units, frequent, classes, np.log10(smoothed), spread, total["n"], total["v"]), words
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = shared.value
+        states = np.append(model.classes, CLASSES)
+        by_count = np.append(np.log10(model.counts + 1), 0.0)
+        within = np.append(by_count[:-1] - model.spread[model.classes], 0.0)
+        following = np.column_stack([model.transitions, model.unseen])
+        for batch in _slices(batches):
+            at, sizes, rare = _numbered(batch["text"], model.index)
+            state, at = states[at], at[1:]
+            starts = np.cumsum(sizes) - sizes
+            absent = at == len(model.index)
+            n_rare = np.add.reduceat(absent.astype(np.int64), starts)
+            ends = np.cumsum(n_rare)
+            before = state[:-1][absent]
+            yield pd.DataFrame(
+                {
+                    "doc_id": batch["doc_id"].astype("Int64"),
+                    "n_tokens": sizes,
+                    "n_frequent": sizes - n_rare,
+                    "by_count": np.add.reduceat(by_count[at], starts),
+                    "by_class": np.add.reduceat(following[state[:-1], state[1:]] + within[at], starts),
+                    "rare": [rare[end - n : end] for n, end in zip(n_rare, ends)],
+                    "before": [before[end - n : end] for n, end in zip(n_rare, ends)],
+                }
+            )
+
+    return scored
 
 
 def score(docs: DataFrame, model: Model, words: DataFrame, folder: str) -> DataFrame:
     """The log10 probability of each text, by the model and by word counts alone.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` (each token
-    by its add-one smoothed count) and ``score``.  The rarer words' counts are
-    joined in; none of them can dominate, for each is rarer than all those kept
-    in memory.  Null and empty texts consist of the end token; repeated rows
-    are scored each.
+    by its add-one smoothed count) and ``score``.  The rarer words' counts and
+    classes are joined in; none of them can dominate, for each is rarer than
+    all those kept in memory.  Null and empty texts consist of the end token;
+    repeated rows are scored each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    columns = ["doc_id", "n_tokens", "n_frequent", "by_count", "by_class", "rare"]
-
-    def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = shared.value
-        logs = {word: float(np.log10(n + 1)) for word, n in model.frequent.items()}
-        classes = {word: int(model.classes[model.unit(word)]) for word in logs}
-        endings = model.classes.tolist()
-        class_of = lambda word: classes[word] if word in classes else endings[_ending(word)]
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                found = tokens(text)
-                rare = [word for word in found if word not in logs]
-                at = np.fromiter(map(class_of, [END, *found]), np.int64)
-                by_class = model.transitions[at[:-1], at[1:]].sum() - model.spread[at[1:]].sum()
-                by_count = sum(logs[word] for word in found if word in logs)
-                rows.append((doc_id, len(found), len(found) - len(rare), by_count, by_class, rare))
-            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
-
-    schema = "doc_id long, n_tokens long, n_frequent long, by_count double, by_class double, rare array<binary>"
+    schema = (
+        "doc_id long, n_tokens long, n_frequent long, by_count double, by_class double, "
+        "rare array<binary>, before array<int>"
+    )
     scored = write_table(
         docs.select("doc_id", "text")
-        .mapInPandas(looked_up, schema)
+        .mapInPandas(_scored(shared), schema)
         .withColumn("line", F.monotonically_increasing_id()),
         f"{folder}/scored",
     )
+    # What a known word adds to the sum that took it as unseen, by the state before it and its class.
+    known = (model.transitions - model.spread - model.unseen[:, None]).ravel().tolist()
     rare = (
-        scored.select("line", F.explode("rare").alias("word"))
+        scored.select("line", F.explode(F.arrays_zip("rare", "before")).alias("at"))
+        .select("line", F.col("at.rare").alias("word"), F.col("at.before").alias("before"))
         .join(words, "word")
         .groupBy("line")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_count"))
+        .agg(
+            F.count("*").alias("n_rare"),
+            F.sum(F.log10(F.col("n") + 1)).alias("rare_count"),
+            F.sum(F.get(F.lit(known), F.col("before") * CLASSES + F.col("class"))).alias("rare_class"),
+        )
     )
-    by_count = F.col("by_count") + F.coalesce("rare_count", F.lit(0.0))
+    rare_count = F.coalesce("rare_count", F.lit(0.0))
     every = float(np.log10(model.train_tokens + model.distinct_words + 1))
-    return scored.drop("rare").join(rare, "line", "left").select(
+    return scored.drop("rare", "before").join(rare, "line", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (by_count - F.col("n_tokens") * every).alias("base_score"),
-        (by_count + F.col("by_class")).alias("score"),
+        (F.col("by_count") + rare_count - F.col("n_tokens") * every).alias("base_score"),
+        (F.col("by_class") + rare_count + F.coalesce("rare_class", F.lit(0.0))).alias("score"),
     )
 
 

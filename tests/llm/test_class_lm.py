@@ -45,15 +45,37 @@ def test_scores_beat_word_counts_on_held_out_texts(spark, scratch, monkeypatch):
     assert len(new) > 60 and sum(r["score"] for r in new) > 0.85 * sum(r["base_score"] for r in new)
 
 
-def test_probabilities_add_up_to_one(spark, scratch):
+def test_probabilities_add_up_to_one_after_every_state(spark, scratch, monkeypatch):
+    monkeypatch.setattr(class_lm, "CORE", 40)
+    monkeypatch.setattr(class_lm, "FREQUENT", 100)
     docs = spark.createDataFrame(_sentences(), "doc_id long, text string")
-    model, words = class_lm.train(docs, scratch)
-    counts = {bytes(r["word"]): r["n"] for r in words.collect()}
-    within = np.ones(class_lm.CLASSES)
-    for word, n in counts.items():
-        within[model.classes[model.unit(word)]] += n + 1
-    assert np.log10(within) == pytest.approx(model.spread)
-    assert (10**model.transitions).sum(axis=1) == pytest.approx(np.ones(class_lm.CLASSES))
+    model, rare = class_lm.train(docs, scratch)
+    words = [(n, c) for n, c in zip(model.counts, model.classes)] + [(r["n"], r["class"]) for r in rare.collect()]
+    assert len(words) == model.distinct_words > len(model.index)
+    assert sum(n for n, _ in words) == model.train_tokens
+    total = 10**model.unseen
+    for n, c in words:
+        total += (n + 1) * 10 ** (model.transitions[:, c] - model.spread[c])
+    assert total == pytest.approx(np.ones(class_lm.STATES))
+
+
+def test_rare_words_join_the_class_of_words_in_the_same_places(spark, scratch, monkeypatch):
+    """Made-up texts: each article is followed by its own nouns, most of them rare."""
+    monkeypatch.setattr(class_lm, "CORE", 24)
+    monkeypatch.setattr(class_lm, "CLASSES", 6)
+    monkeypatch.setattr(class_lm, "STATES", 7)
+    monkeypatch.setattr(class_lm, "FREQUENT", 60)
+    draw = random.Random(3)
+    noun = lambda kind: f"{kind}{min(int(draw.paretovariate(0.6)), 400)}x"
+    texts = [" ".join(f"the{kind} {noun(kind)}" for kind in draw.choices("pqr", k=30)) for _ in range(400)]
+    model, rare = class_lm.train(spark.createDataFrame([(t,) for t in texts], "text string"), scratch)
+    found = {bytes(r["word"]): r["class"] for r in rare.collect()}
+    assert len(found) > 300
+    of_kind = {kind: {c for word, c in found.items() if word.startswith(kind)} for kind in (b"p", b"q", b"r")}
+    assert all(len(classes) == 1 for classes in of_kind.values())
+    assert len(set.union(*of_kind.values())) == 3
+    held = {kind: {int(model.classes[i]) for word, i in model.index.items() if word.startswith(kind)} for kind in of_kind}
+    assert all(of_kind[kind] <= held[kind] for kind in held)
 
 
 def test_no_single_exchange_raises_the_likelihood():
