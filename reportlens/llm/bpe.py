@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -51,6 +51,31 @@ class ChunkCache(dict):
         first, *rest = chunks(text)
         return self.encode(first) + b"".join(map(self.__getitem__, rest))
 
+    def joined_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The same for each of ``texts``.
+
+        New chunks of many texts are encoded in sorted order, so that ``encode``
+        meets those that begin alike in a row.
+        """
+        waiting: list[str] = []
+        new: set[str] = set()
+        for text in texts:
+            waiting.append(text)
+            new.update(chunk for chunk in chunks(text)[1:] if chunk not in self)
+            if len(new) > self.limit // 3:
+                self._learn(waiting, new)
+                yield from map(self.joined, waiting)
+                waiting, new = [], set()
+        self._learn(waiting, new)
+        yield from map(self.joined, waiting)
+
+    def _learn(self, texts: list[str], new: set[str]) -> None:
+        if len(self) + len(new) > self.limit:
+            self.clear()
+            new = {chunk for text in texts for chunk in chunks(text)[1:]}
+        for chunk in sorted(chunk for chunk in new if len(chunk) < 100):
+            self[chunk]
+
 
 class FrequentChunks(ChunkCache):
     """A cache that holds only chunks met before, as most distinct ones never come again.

@@ -15,7 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, islice
 from pathlib import Path
 
 import numpy as np
@@ -66,23 +66,45 @@ class PrefixCounter:
         self.rank = lambda a, b: merges.get((a, b))
         self.tokens, self.longest = tokens, max(map(len, tokens))
         self.added = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
-        self.by_bytes = lru_cache(100_000)(self._by_bytes)
+        self.by_bytes = lru_cache(1_000)(self._by_bytes)
         self.fits = lru_cache(400_000)(self._fits)
+        self.latest: tuple[bytes, list[int], list[bytes]] = b"", [0], [b""]
 
     def _fits(self, before: bytes, token: bytes) -> bool:
         return merge(before + token, self.rank) == [before, token]
 
+    def _ending(self, piece: bytes, end: int, last: list[bytes]) -> tuple[int, bytes]:
+        """Where the token starts that ends the first ``end`` bytes, and the token."""
+        for start in range(max(end - self.longest, 0), end):
+            token = piece[start:end]
+            if token in self.tokens and (not start or self.fits(last[start], token)):
+                return start, token
+        raise ValueError(f"no token ends {piece[:end]!r}")
+
     def _by_bytes(self, piece: bytes) -> list[int]:
-        """Token counts of a piece up to each of its bytes."""
-        counts, last = [0], [b""]
-        tokens, fits, longest = self.tokens, self.fits, self.longest
-        for end in range(1, len(piece) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = piece[start:end]
-                if token in tokens and (not start or fits(last[start], token)):
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
+        """Token counts of a piece up to each of its bytes.
+
+        What the piece counted before begins with, too, is not counted again.
+        """
+        before, counts, last = self.latest
+        shared = 0
+        for one, other in zip(piece, before):
+            if one != other:
+                break
+            shared += 1
+        counts, last = counts[: shared + 1], last[: shared + 1]
+        tokens, fits = self.tokens, self.fits
+        for end in range(shared + 1, len(piece) + 1):
+            # Only one token can end here; most often the latest one grows, or a new one starts.
+            start = end - 1 - len(last[-1])
+            token = piece[start:end]
+            if token not in tokens or (start and not fits(last[start], token)):
+                start, token = end - 1, piece[end - 1 : end]
+                if not fits(last[start], token):
+                    start, token = self._ending(piece, end, last)
+            counts.append(counts[start] + 1)
+            last.append(token)
+        self.latest = piece, counts, last
         return counts
 
     def _by_characters(self, piece: str) -> list[int]:
@@ -129,7 +151,7 @@ class PrefixCounter:
         No token has more than 128 bytes, so no change is larger.
         """
         counts = self.counts(text)
-        return bytes((after - before) & 255 for before, after in zip([0, *counts], counts))
+        return bytes([(after - before) & 255 for before, after in zip([0, *counts], counts)])
 
 
 def count_prefixes(docs: DataFrame, tokenizer_file: str, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -147,9 +169,10 @@ def count_prefixes(docs: DataFrame, tokenizer_file: str, carry: tuple[str, ...]
             tokenizer_file, lambda: ChunkCache(PrefixCounter(*shared.value).changes)
         )
         for batch in batches:
+            found = cache.joined_all(text.as_py() or "" for text in batch["text"])
             for start in range(0, batch.num_rows, ROWS_A_BATCH):
                 rows = batch.slice(start, ROWS_A_BATCH)
-                changes = [cache.joined(text or "") for text in rows["text"].to_pylist()]
+                changes = islice(found, rows.num_rows)
                 counts = [np.cumsum(np.frombuffer(c, np.int8), dtype=np.int32) for c in changes]
                 columns = [*(rows[name] for name in carry), pa.array(counts, pa.list_(pa.int32()))]
                 yield pa.RecordBatch.from_arrays(columns, [*carry, "prefix_counts"])

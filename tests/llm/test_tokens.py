@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reportlens.llm import byte_bpe, prefix_tokens
-from reportlens.llm.bpe import PATTERN
+from reportlens.llm.bpe import PATTERN, ChunkCache
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PIECES = [
@@ -71,3 +71,30 @@ def test_counts_answer_budgets(odd_docs, no_docs):
         assert count(text[:cut]) <= 20
         assert all(count(text[:k]) > 20 for k in range(cut + 1, min(len(text), cut + 40)))
     assert prefix_tokens.count_prefixes(no_docs, f"{FOLDER}/byte_bpe_50k.json").count() == 0
+
+
+def test_shared_beginnings_are_counted_once():
+    merges, added = prefix_tokens.read_merges(f"{FOLDER}/byte_bpe_50k.json")
+    looked_up = []
+
+    class Tokens(frozenset):
+        def __contains__(self, token):
+            looked_up.append(token)
+            return super().__contains__(token)
+
+    counter = prefix_tokens.PrefixCounter(merges, Tokens(prefix_tokens.standing(merges)), added)
+    word = "counterrevolutionaries" * 3
+    text = " ".join(["", *(word + end for end in "dbca"), word])
+    library = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
+    cache = ChunkCache(counter.changes)
+    counter.changes(f" {word}")
+    once = len(looked_up)
+    (changes,) = cache.joined_all([text])
+    assert len(looked_up) < 2 * once
+    assert sum(np.frombuffer(changes, np.int8).tolist()) == len(library.encode(text).ids)
+
+
+def test_full_caches_give_the_same_results():
+    texts = _texts(300)
+    encode = lambda text: text.encode() + b"|"
+    assert list(ChunkCache(encode, 5).joined_all(texts)) == [ChunkCache(encode).joined(text) for text in texts]
