@@ -14,10 +14,10 @@ from __future__ import annotations
 import os
 from base64 import b64decode
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from pathlib import Path
 from struct import pack
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -52,9 +52,31 @@ def encoder(ranks: dict[bytes, int]) -> ChunkCache:
     return FrequentChunks(encode)
 
 
+class OneProcess:
+    """A table whose ``mapInArrow`` steps a task runs one after the other in a single Python process.
+
+    Spark gives each step a process of its own, lets the next tasks take any of
+    them and keeps them for a while when idle.  Each would come to hold an
+    encoder's cache, beside the memory of the jobs that follow.  ``table`` is
+    the table after all steps.
+    """
+
+    def __init__(self, source: DataFrame, steps: tuple[Callable, ...] = (), table: DataFrame | None = None):
+        self.source, self.steps, self.table = source, steps, source if table is None else table
+        self.sparkSession, self.drop = source.sparkSession, self.table.drop
+
+    def mapInArrow(self, step: Callable[[Iterator], Iterator], schema: StructType) -> OneProcess:
+        steps = (*self.steps, step)
+        run = lambda batches: reduce(lambda found, each: each(found), steps, batches)
+        return OneProcess(self.source, steps, self.source.mapInArrow(run, schema))
+
+
+Table = TypeVar("Table", DataFrame, OneProcess)
+
+
 def _with_bytes(
-    docs: DataFrame, source: str, into: str, convert: Callable[[], Callable[[Any], bytes]]
-) -> DataFrame:
+    docs: Table, source: str, into: str, convert: Callable[[], Callable[[Any], bytes]]
+) -> Table:
     """``docs`` with the binary column ``into``, made from ``source`` by what ``convert`` returns in each task.
 
     Results leave a task after a few rows, so that long texts do not pile up.
@@ -73,7 +95,7 @@ def _with_bytes(
     return docs.mapInArrow(converted, StructType([*kept.schema.fields, StructField(into, BinaryType())]))
 
 
-def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", into: str = "token_ids") -> DataFrame:
+def encode_texts(docs: Table, ranks_file: str, text: str = "text", into: str = "token_ids") -> Table:
     """Adds the packed token ids of the column ``text``; a null text is encoded as an empty one.
 
     Special strings inside a text are ordinary text, and nothing is added or
@@ -88,7 +110,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", into: str
     return _with_bytes(docs, text, into, encode)
 
 
-def decode_ids(docs: DataFrame, ranks_file: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
+def decode_ids(docs: Table, ranks_file: str, ids: str = "token_ids", into: str = "decoded") -> Table:
     """Adds the bytes that the packed token ids in the column ``ids`` stand for."""
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
 
@@ -102,8 +124,8 @@ def decode_ids(docs: DataFrame, ranks_file: str, ids: str = "token_ids", into: s
 def tokenised(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """Per document its id, the number of tokens, and digests of the ids and of the text decoded from them."""
     file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    ids = encode_texts(docs.select("doc_id", "text"), file).drop("text")
-    return decode_ids(ids, file).select(
+    ids = encode_texts(OneProcess(docs.select("doc_id", "text")), file)
+    return decode_ids(ids, file).table.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

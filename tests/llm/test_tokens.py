@@ -44,6 +44,14 @@ def test_encoding_equals_the_library_and_decodes_back(spark, odd_docs, no_docs):
     assert short["decoded_sha256"] == sha256(made_up.first()["text"].encode()).hexdigest()
 
 
+def test_encoding_and_decoding_share_a_python_process(odd_docs):
+    found = byte_bpe.tokenised(odd_docs)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    texts = [row["text"] or "" for row in odd_docs.collect()]
+    expected = sorted(sha256(text.encode()).hexdigest() for text in texts)
+    assert sorted(row["decoded_sha256"] for row in found.collect()) == expected
+
+
 def test_counts_hold_for_every_prefix(spark):
     library = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
     count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
