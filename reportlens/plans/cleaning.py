compact_clean_reports: resolve the newest versions once

Symptom: Folding the merged batches found the newest version of every report three times: for the clean table, for the fold, and again when the result was read.
Evidence: On 82,742 report rows the job shuffled 480 MB, of which about 120 MB each went into these three passes over the same versions.
Fix: The batches are folded first; the clean table is a filter and projection of the folded rows and needs no shuffle. A compaction stopped midway leaves the earlier tables readable, and the next run publishes the clean table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 641 -> 491 s, shuffle 4.84 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.37 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 203 -> 237 MB; at 6 GB of input CPU 1836 -> 1666 s, shuffle 28.91 -> 14.66 GB, spill 0.00 -> 0.00 GB, read 31.89 -> 20.31 GB, longest task 6 -> 13 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 1 GB of input CPU 529 -> 507 s, shuffle 4.84 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.37 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 203 -> 237 MB.

@@ -96,7 +96,7 @@ def _in_window(lo, hi):
 
 
 def upsert_clean_reports(
-    spark: SparkSession, base_dir: str, output: str | None = None, n_batches: int = 4
+    spark: SparkSession, base_dir: str, output: str | None = None, n_batches: int = 4, compact: bool = False
 ) -> DataFrame:
     """Keep the clean table current as report versions arrive in batches by ``ingested_at``.
 
@@ -109,6 +109,9 @@ def upsert_clean_reports(
     A run on an existing ``output`` goes on from the latest arrival committed
     there, with what has been delivered since, and publishes a new clean table
     when there was any.
+
+    With ``compact``, all merged batches are folded into one first, and the clean
+    table comes from that, so the newest versions are resolved only once.
     """
     st = Stages(spark, base_dir)
     raw = st.raw()
@@ -123,13 +126,12 @@ def upsert_clean_reports(
         for i, (lo, hi) in enumerate(ingest_batches(raw, n_batches), 0 if done is None else done + 1):
             arrivals.commit(i, vs.latest_versions(raw.where(_in_window(lo, hi)).select(*arrivals.schema.names)))
     last = arrivals.committed()
-    clean = _clean_arrivals(arrivals, st.preset.year_cutoff)
+    newest = arrivals.compact(vs.latest_versions) if compact else vs.latest_versions(arrivals.every())
+    clean = cl.filter_cutoff_keep_null(cl.type_reports(newest), "year", st.preset.year_cutoff)
     published = Snapshots(spark, f"{root}/clean", clean.schema)
-    return published.read(last) if published.committed() == last else published.commit(last, clean)
-
-
-def _clean_arrivals(arrivals: Snapshots, cutoff: int) -> DataFrame:
-    return cl.filter_cutoff_keep_null(cl.type_reports(vs.latest_versions(arrivals.every())), "year", cutoff)
+    if published.committed() != last:
+        return published.commit(last, clean)
+    return clean if compact else published.read(last)
 
 
 def compact_clean_reports(
@@ -141,12 +143,8 @@ def compact_clean_reports(
     so later merges go on as if nothing had been folded.  ``output`` is the
     folder of ``upsert_clean_reports``, which can be run on it before and after.
     """
-    st = Stages(spark, base_dir)
     root = output or run_dir(spark, "compact_clean_reports")
-    upsert_clean_reports(spark, base_dir, root, n_batches)
-    arrivals = Snapshots(spark, f"{root}/arrivals", st.raw().schema)
-    arrivals.compact(vs.latest_versions)
-    return _clean_arrivals(arrivals, st.preset.year_cutoff)
+    return upsert_clean_reports(spark, base_dir, root, n_batches, compact=True)
 
 
 # Fields that earlier versions and follow-up forms can complete, in ascending order.

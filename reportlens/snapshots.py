@@ -99,8 +99,8 @@ class Snapshots:
         """Write ``df`` as batch ``batch_id``, record the commit, and return the snapshot read back."""
         return self._write(batch_id, df, compacted=False)
 
-    def compact(self, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Let one folder with the merged rows of all committed batches stand in for them.
+    def compact(self, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Let one folder with the merged rows of all committed batches stand in for them, and return these rows.
 
         Readers of ``every`` switch over with the one record written at the end;
         stopped before it, a compaction changes nothing and can be run again.
@@ -108,8 +108,9 @@ class Snapshots:
         rows that readers drop as well, such as superseded versions.
         """
         last = self.committed()
-        if last is not None:
-            self._write(last, merge(self.every(last)).select(*self.schema.names), compacted=True)
+        if last is None:
+            return self.every()
+        return self._write(last, merge(self.every(last)).select(*self.schema.names), compacted=True)
 
     def final(self) -> DataFrame:
         """The newest committed snapshot, or an empty table with the schema."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,7 +14,8 @@ from reportlens.schema import RAW_FIELDS, RAW_SCHEMA
 
 
 def version(report_id, day, report_type="Report", year="1999"):
-    values = {"report_id": report_id, "ingested_at": dt.datetime(2000, 1, day), "report_type": report_type, "year": year}
+    arrival = day and dt.datetime(2000, 1, day)
+    values = {"report_id": report_id, "ingested_at": arrival, "report_type": report_type, "year": year}
     return tuple(values.get(name) for name, _ in RAW_FIELDS)
 
 
@@ -64,8 +66,6 @@ def test_upsert_goes_on_with_what_arrived_since(spark, scratch):
 def test_merges_go_on_after_compaction(spark, scratch, monkeypatch):
     import os
 
-    import pytest
-
     from reportlens.snapshots import Snapshots
 
     base, out = os.path.join(scratch, "tables"), os.path.join(scratch, "upsert")
@@ -87,6 +87,35 @@ def test_merges_go_on_after_compaction(spark, scratch, monkeypatch):
         assert len({os.path.dirname(f) for f in arrivals.every().inputFiles()}) == 1
 
 
+def test_compaction_resolves_versions_once(spark, scratch):
+    import os
+
+    base, out = os.path.join(scratch, "tables"), os.path.join(scratch, "upsert")
+    rows = [version(i % 5, i) for i in range(1, 20)]
+    spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.parquet(f"{base}/sighting_reports.parquet")
+    for _ in range(2):  # with new arrivals, and with none
+        clean = compact_clean_reports(spark, base, output=out)
+        plan = clean._jdf.queryExecution().executedPlan().toString()
+        assert "Window" not in plan and "Exchange" not in plan
+        assert sorted((r.report_id, r.ingested_at.day) for r in clean.collect()) == [(i, 15 + i) for i in range(5)]
+
+
+@pytest.mark.parametrize("job", [upsert_clean_reports, compact_clean_reports])
+def test_merging_odd_rows(spark, scratch, job):
+    undated = [version(8, None), version(9, None), version(9, None)]
+    tables = {
+        # Rows without an arrival time belong to no batch, unless no row has one.
+        "some undated": ([version(None, 2), version(None, 4), version(5, 3), version(5, 3), *undated], [(None, 4), (5, 3)]),
+        "all undated": (undated, [(8, None), (9, None)]),
+        "one time": ([version(1, 6), version(2, 6), version(3, 6, None), version(4, 6, year=None)], [(1, 6), (2, 6), (4, 6)]),
+        "empty": ([], []),
+    }
+    for name, (rows, expected) in tables.items():
+        spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(f"{scratch}/{name}/sighting_reports.parquet")
+        found = [(r.report_id, r.ingested_at and r.ingested_at.day) for r in job(spark, f"{scratch}/{name}").collect()]
+        assert sorted(found, key=str) == sorted(expected, key=str), name
+
+
 def revision_rows():
     """Made-up versions: one hot report with many revisions, copies, nulls and single-version reports."""
     rows = []
