upsert_clean_reports: write all waiting batches in one pass

Symptom: Merging the reports that wait in four batches read the whole report table once for every batch, as rows of one batch lie anywhere in the files.
Evidence: On 82,742 report rows the job read 565,443 rows, 330,968 of them in the four scans for the batches.
Fix: One scan tags each report with its batch, keeps the newest version per batch and report, and writes a folder for each batch. The batches are committed together, so a stopped run repeats all that waited, not only its last batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 527 -> 469 s, shuffle 2.42 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 2.44 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 203 -> 237 MB; at 6 GB of input CPU 1603 -> 1482 s, shuffle 14.48 -> 14.55 GB, spill 0.00 -> 0.00 GB, read 25.87 -> 14.72 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 306 -> 340 MB; with hot keys, at 1 GB of input CPU 551 -> 515 s, shuffle 2.42 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 2.44 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 203 -> 237 MB.

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from reportlens.session import write_table
 
 
-def latest_versions(df: DataFrame, key: str = "report_id", order: str = "ingested_at") -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` (rows tied on both are identical)."""
+def latest_versions(df: DataFrame, key: str | list[str] = "report_id", order: str = "ingested_at") -> DataFrame:
+    """One row per ``key`` (a column or several): the row with the greatest ``order`` (rows tied on both are identical)."""
     w = Window.partitionBy(key).orderBy(F.col(order).desc())
     return df.withColumn("_version_rank", F.row_number().over(w)).where(F.col("_version_rank") == 1).drop("_version_rank")
 

@@ -106,6 +106,9 @@ def upsert_clean_reports(
     qualifies leaves it.  As the latest arrival always wins, neither the split
     into batches nor a repeated batch changes the result.
 
+    All batches that wait are written in one pass over the reports and committed
+    together; a run stopped before that is repeated from the last commit.
+
     A run on an existing ``output`` goes on from the latest arrival committed
     there, with what has been delivered since, and publishes a new clean table
     when there was any.
@@ -123,8 +126,10 @@ def upsert_clean_reports(
         seen = arrivals.every().where(F.col("ingested_at") == F.lit(since)).select("report_id", "ingested_at")
         raw = raw.where(F.col("ingested_at") >= F.lit(since)).join(seen, ["report_id", "ingested_at"], "left_anti")
     if done is None or not raw.isEmpty():
-        for i, (lo, hi) in enumerate(ingest_batches(raw, n_batches), 0 if done is None else done + 1):
-            arrivals.commit(i, vs.latest_versions(raw.where(_in_window(lo, hi)).select(*arrivals.schema.names)))
+        windows = dict(enumerate(ingest_batches(raw, n_batches), 0 if done is None else done + 1))
+        batch = F.coalesce(*[F.when(_in_window(lo, hi), F.lit(i)) for i, (lo, hi) in windows.items()])
+        pending = raw.select(*arrivals.schema.names, batch.alias("batch_id")).where(F.col("batch_id").isNotNull())
+        arrivals.commit_each(windows, vs.latest_versions(pending, ["batch_id", "report_id"]))
     last = arrivals.committed()
     newest = arrivals.compact(vs.latest_versions) if compact else vs.latest_versions(arrivals.every())
     clean = cl.filter_cutoff_keep_null(cl.type_reports(newest), "year", st.preset.year_cutoff)

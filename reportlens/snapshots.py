@@ -7,7 +7,8 @@ that folder to a commit log.  Readers take the newest committed batch, so
 they never see a half-written table; a batch that is re-run after a failure
 writes a fresh attempt folder and commits again, which changes nothing for
 readers because merges are idempotent.  Nothing is ever overwritten or
-removed: an abandoned attempt stays where it was written.
+removed: an abandoned attempt stays where it was written.  Batches written in
+one pass share an attempt: ``<root>/attempt=<stamp>-<id>/batch_id=<n>``.
 
 Tables that batches only add to gather many small folders.  ``compact`` writes
 their rows to one folder and records it as the stand-in for all batches up to
@@ -17,7 +18,7 @@ then, which readers follow from that record on.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -34,9 +35,9 @@ class Snapshots:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _attempt_folder(self, batch_id: int) -> str:
+    def _attempt(self) -> str:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return f"{self.root}/batch_id={batch_id}/attempt={stamp}-{uuid.uuid4().hex[:12]}"
+        return f"attempt={stamp}-{uuid.uuid4().hex[:12]}"
 
     def _log(self) -> DataFrame | None:
         try:
@@ -86,19 +87,31 @@ class Snapshots:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, batch_id: int, df: DataFrame, compacted: bool) -> DataFrame:
-        folder = self._attempt_folder(batch_id)
+        folder = f"{self.root}/batch_id={batch_id}/{self._attempt()}"
         df.write.mode("errorifexists").parquet(folder)
-        self._record(batch_id, folder, compacted)
+        self._record([(batch_id, folder, compacted)])
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def _record(self, batch_id: int, folder: str, compacted: bool) -> None:
-        record = self.spark.createDataFrame([(batch_id, folder, compacted)], COMMIT)
+    def _record(self, commits: list[tuple[int, str, bool]]) -> None:
+        """Append the commits to the log in one file, so that readers see all of them or none."""
+        record = self.spark.createDataFrame(commits, COMMIT)
         record.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
 
     def commit(self, batch_id: int, df: DataFrame) -> DataFrame:
         """Write ``df`` as batch ``batch_id``, record the commit, and return the snapshot read back."""
         return self._write(batch_id, df, compacted=False)
 
+    def commit_each(self, batch_ids: Collection[int], df: DataFrame) -> None:
+        """Write the batches that the column ``batch_id`` of ``df`` names in one pass, and record all ``batch_ids`` together."""
+        folder = f"{self.root}/{self._attempt()}"
+        df.write.mode("errorifexists").partitionBy("batch_id").parquet(folder)
+        written = {file.split("/")[-2] for file in self.spark.read.schema(self.schema).parquet(folder).inputFiles()}
+        paths = {batch_id: f"{folder}/batch_id={batch_id}" for batch_id in batch_ids}
+        for batch_id, path in paths.items():
+            if f"batch_id={batch_id}" not in written:  # no rows, so no folder yet
+                self.spark.createDataFrame([], self.schema).write.parquet(path)
+        self._record([(batch_id, path, False) for batch_id, path in paths.items()])
+
     def compact(self, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Let one folder with the merged rows of all committed batches stand in for them, and return these rows.
 

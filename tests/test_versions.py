@@ -63,6 +63,23 @@ def test_upsert_goes_on_with_what_arrived_since(spark, scratch):
     assert [r[0] for r in resumed] == [1, 2, 4, 5, 6, 7, 8, 20, 21, 22]
 
 
+def test_waiting_batches_are_written_in_one_pass(spark, scratch):
+    import os
+
+    from reportlens.snapshots import Snapshots
+
+    base, out = os.path.join(scratch, "tables"), os.path.join(scratch, "upsert")
+    rows = [version(i % 4, i) for i in range(1, 13)]
+    spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.parquet(f"{base}/sighting_reports.parquet")
+    upsert_clean_reports(spark, base, output=out, n_batches=3)
+    arrivals = Snapshots(spark, f"{out}/arrivals", RAW_SCHEMA)
+    batches = {os.path.dirname(f) for f in arrivals.every().inputFiles()}
+    assert len(batches) == 3 and len({os.path.dirname(b) for b in batches}) == 1
+    days = [sorted(r.ingested_at.day for r in arrivals.read(i).collect()) for i in range(3)]
+    # Each batch has the newest version of every report that arrived in it, and begins after the batch before.
+    assert all(a[-1] < b[0] for a, b in zip(days, days[1:])) and days[-1] == [9, 10, 11, 12]
+
+
 def test_merges_go_on_after_compaction(spark, scratch, monkeypatch):
     import os
 
