op5_vector_search: select the best rows of a leaf without sorting it

Symptom: The search spent most of its CPU time in Python: 629 of 813 seconds a GB.
Evidence: A profile of one shard gave 0.87 of 1.21 s to the step that adds a leaf to the best rows so far. It sorted all 149 scores of a query by two keys to keep 21 of them, and did so for every leaf.
Fix: Queries that no row of the leaf can improve are left out. For the others a partition finds the worst score that still counts and a comparison takes the rows that reach it; row order is looked at only where ties at that score are too many to fit.
Effect: at 0.6 GB of input CPU 239 -> 223 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4768 -> 2615 s, shuffle 4.02 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 91 -> 51 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 0.6 GB of input CPU 220 -> 208 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -49,6 +49,8 @@ def build(points: np.ndarray, rows: np.ndarray) -> Node:
 class Search:
     """The nearest ``count`` distinct vectors of a shard for a block of queries, ties to the earlier row.
 
+    ``found`` has their rows in any order.
+
     A branch is skipped when it lies farther than the worst neighbour found so
     far, that distance divided by ``relax``.  1 keeps the search exact; more
     skips branches that might hold a neighbour.
@@ -63,23 +65,44 @@ class Search:
         self.sizes = (queries**2).sum(axis=1)
         self.relax = relax
         count = min(count, len(vectors))
-        self.scores = np.full((len(queries), count), -np.inf)
-        self.found = np.full((len(queries), count), -1)
+        self._start(count)
         root = build(self.points, np.arange(len(vectors)))
         self._home(root, np.arange(len(queries)))
-        self.scores[:], self.found[:], self.bound = -np.inf, -1, self.scores[:, -1].copy()
+        self.bound = self.worst
+        self._start(count)
         self._visit(root, np.arange(len(queries)))
 
     def _distances(self, node: Node, who: np.ndarray) -> np.ndarray:
         return np.linalg.norm(self.queries[who] - node.vantage, axis=1)
 
+    def _start(self, count: int) -> None:
+        """Makes room for ``count`` rows a query; rows below 0 stand for none."""
+        self.scores = np.full((len(self.queries), count), -np.inf)
+        self.found = np.tile(np.arange(-count, 0), (len(self.queries), 1))
+        self.worst = np.full((len(self.queries), 1), -np.inf)
+
     def _take(self, rows: np.ndarray, who: np.ndarray) -> None:
-        """Keeps the best of what the queries ``who`` have and the given rows."""
-        scores = np.hstack([self.scores[who], self.queries[who] @ self.points[rows].T])
+        """Keeps the best of what the queries ``who`` have and the given rows, in any order."""
+        count = self.scores.shape[1]
+        scores = self.queries[who] @ self.points[rows].T
+        reached = (scores >= self.worst[who]).any(axis=1)
+        who = who[reached]
+        scores = np.hstack([self.scores[who], scores[reached]])
         found = np.hstack([self.found[who], np.broadcast_to(rows, (len(who), len(rows)))])
-        best = np.lexsort((found, -scores))[:, : self.scores.shape[1]]
-        self.scores[who] = np.take_along_axis(scores, best, 1)
-        self.found[who] = np.take_along_axis(found, best, 1)
+        worst = -np.partition(-scores, count - 1)[:, count - 1 : count]
+        kept = scores >= worst
+        # Where more rows than fit are kept, only the earliest of those just at the worst score stay.
+        tied = kept.sum(axis=1) > count
+        equal = scores[tied] == worst[tied]
+        room = count - (kept[tied] & ~equal).sum(axis=1, keepdims=True)
+        last = found[tied]
+        last[~equal] = len(self.points)
+        last.sort()
+        last = np.take_along_axis(last, room - 1, 1)
+        kept[tied] &= ~equal | (found[tied] <= last)
+        self.scores[who] = scores[kept].reshape(-1, count)
+        self.found[who] = found[kept].reshape(-1, count)
+        self.worst[who] = worst
 
     def _home(self, node: Node, who: np.ndarray) -> None:
         """Searches the one leaf each query falls in, for a first bound."""
@@ -100,7 +123,7 @@ class Search:
             return
         distances = self._distances(node, who)
         for branch, gap in ((node.inner, distances - node.radius), (node.outer, node.radius - distances)):
-            worst = np.maximum(self.scores[who, -1], self.bound[who])
+            worst = np.maximum(self.worst[who], self.bound[who])[:, 0]
             lengths = self.sizes[who] + self.reach
             # The slack covers rounding, so that rows as near as the worst neighbour are still compared.
             beyond = np.sqrt(np.maximum(lengths - 2 * worst, 0) + 1e-12 * lengths) / self.relax

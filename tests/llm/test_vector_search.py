@@ -51,6 +51,24 @@ def test_ties_go_to_the_smaller_id(spark, monkeypatch):
     assert {tuple(r) for r in found} == expected
 
 
+@pytest.mark.parametrize(
+    "vectors",
+    [
+        np.unique(np.random.default_rng(3).integers(-1, 2, (3000, 9)), axis=0).astype(float),
+        np.eye(300),  # all at one distance: a single leaf, where nearly all scores tie
+        np.random.default_rng(6).normal(size=(2000, 40)),
+        np.random.default_rng(7).normal(size=(5, 3)),  # fewer than asked for
+    ],
+    ids=["many ties", "one leaf", "few ties", "few rows"],
+)
+def test_leaves_are_selected_from_without_sorting(monkeypatch, vectors):
+    queries = vectors[:80]
+    nearest = np.argsort(-(queries @ vectors.T), axis=1, kind="stable")[:, :21]
+    monkeypatch.delattr(np, "lexsort")
+    found = vector_search.Search(vectors, queries, 21).found
+    assert np.array_equal(np.sort(found), np.sort(nearest))
+
+
 def test_relaxed_search_keeps_most_neighbours():
     points, _ = _vectors()
     vectors = np.unique(points.astype(np.float64), axis=0)
